@@ -12,12 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantline import schemas as S
 from plantline.operators import audit, inventory, monitor, production, profiling, quality, star
-from plantline.plans.model import DEFAULT_RUN_TS, FactoryModel
-from plantline.sources.tables import load_sources
+from plantline.plans import lifecycle, stages
+from plantline.plans.model import (
+    DEFAULT_INGEST_TS,
+    DEFAULT_RUN_ID,
+    DEFAULT_RUN_TS,
+    SECOND_RUN_ID,
+    SECOND_RUN_TS,
+    FactoryModel,
+)
+from plantline.session import fresh_workspace
+from plantline.sources.lake import Lake
+from plantline.sources.tables import load_sources, read_source
 
 # Day up to which the carried-forward inventory series runs when none is given.
 DEFAULT_CARRY_FORWARD_END = "2026-11-29"
 
+# The two validation and gold runs that the log queries record.
+LOG_RUNS = [(DEFAULT_RUN_ID, DEFAULT_RUN_TS), (SECOND_RUN_ID, SECOND_RUN_TS)]
+
 
 def _model(spark: SparkSession, folder: str) -> FactoryModel:
     return FactoryModel.from_folder(spark, folder)
@@ -104,20 +117,23 @@ def inspection_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_production_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).gold_production
+    return _store(spark, _model(spark, folder).gold_production, "gold_production_daily")
 
 
 def gold_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).gold_quality
+    return _store(spark, _model(spark, folder).gold_quality, "gold_quality_daily")
 
 
 def gold_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).gold_inventory
+    return _store(spark, _model(spark, folder).gold_inventory, "gold_inventory_snapshot")
 
 
 # Star (as queries; the stored build is plans.warehouse) ------------------------
 def vw_production_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).kpi
+    """The KPI view, defined over the composed plan and returned by name."""
+    model = _model(spark, folder)
+    model.kpi.createOrReplaceTempView("vw_production_kpi_daily")
+    return spark.table("vw_production_kpi_daily")
 
 
 def latest_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,3 +263,131 @@ def dimension_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def workorder_dimension_gaps(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
     return profiling.workorder_dimension_gaps(model.clean_workorders, model.sources.plants, model.sources.products)
+
+
+# Stored stages --------------------------------------------------------------------
+# These jobs write tables. Each call works in a fresh workspace folder under the
+# session's lake folder, so calls never see each other's tables.
+FIRST_BATCH_ID = "2026-12-01"
+DEFAULT_RANGE = ("2026-10-01", "2026-10-07")
+DEFAULT_RETENTION_CUTOFF = "2026-10-01"
+
+
+def _lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(spark, fresh_workspace(spark, label))
+
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The source tables exactly as extracted, with their own schemas."""
+    return {name: read_source(spark, folder, name) for name in S.SOURCE_TABLES}
+
+
+def _through_silver(spark: SparkSession, folder: str, label: str, runs: int = 1) -> Lake:
+    lake = _lake(spark, label)
+    stages.bronze_ingest(lake, _raw(spark, folder), DEFAULT_INGEST_TS)
+    for run_id, run_ts in LOG_RUNS[:runs]:
+        stages.silver_validation_run(lake, run_id, run_ts)
+    return lake
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.bronze_ingest(_lake(spark, "bronze_ingest"), _raw(spark, folder), DEFAULT_INGEST_TS)
+
+
+def silver_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "silver_validation_run")
+    stages.bronze_ingest(lake, _raw(spark, folder), DEFAULT_INGEST_TS)
+    return stages.silver_validation_run(lake, DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+
+
+def dq_issues_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after two validation runs over the same tables."""
+    return stages.read_dq_log(_through_silver(spark, folder, "dq_issues_log", runs=2))
+
+
+def dq_run_count(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.dq_run_count(stages.read_dq_log(_through_silver(spark, folder, "dq_run_count", runs=2)))
+
+
+def latest_dq_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.latest_dq_issues(stages.read_dq_log(_through_silver(spark, folder, "latest_dq_issues", runs=2)))
+
+
+def gold_curation_run(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _through_silver(spark, folder, "gold_curation_run")
+    return stages.gold_curation_run(lake, DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+
+
+def run_summary_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The run-summary log after two gold runs."""
+    lake = _through_silver(spark, folder, "run_summary_log")
+    for run_id, run_ts in LOG_RUNS:
+        stages.gold_curation_run(lake, run_id, run_ts)
+    return stages.read_run_summary(lake)
+
+
+def warehouse_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _through_silver(spark, folder, "warehouse_star_build")
+    stages.build_gold(lake)
+    return stages.warehouse_star_build(lake)
+
+
+def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "daily_refresh_run")
+    return stages.daily_refresh_run(lake, _raw(spark, folder), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+
+
+def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return _lake(spark, name).overwrite(df, name)
+
+
+def dim_plant(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, star.dim_plant(_model(spark, folder).reference(S.PLANTS)), "dim_plant")
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, star.dim_product(_model(spark, folder).reference(S.PRODUCTS)), "dim_product")
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, _model(spark, folder).dim_date, "dim_date")
+
+
+def fact_production_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, star.fact_production_daily(_model(spark, folder).gold_production), "fact_production_daily")
+
+
+def fact_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, star.fact_quality_daily(_model(spark, folder).gold_quality), "fact_quality_daily")
+
+
+def fact_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(
+        spark, star.fact_inventory_snapshot(_model(spark, folder).gold_inventory), "fact_inventory_snapshot"
+    )
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """First incremental load: no marks stored yet, so every row is new."""
+    return lifecycle.incremental_ingest(_lake(spark, "incremental_ingest"), _raw(spark, folder), DEFAULT_INGEST_TS)
+
+
+def bronze_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "bronze_history_ingest")
+    return lifecycle.bronze_history_ingest(lake, _raw(spark, folder), FIRST_BATCH_ID, DEFAULT_INGEST_TS)
+
+
+def date_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "date_partitioned_write")
+    return lifecycle.date_partitioned_write(lake, _model(spark, folder).gold_production, *DEFAULT_RANGE)
+
+
+def retention_archive(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "retention_archive")
+    lifecycle.seed_retained(lake, _raw(spark, folder))
+    return lifecycle.retention_archive(lake, DEFAULT_RETENTION_CUTOFF)
+
+
+def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _lake(spark, "table_metrics")
+    return lifecycle.record_table_metrics(lake, _raw(spark, folder), DEFAULT_RUN_ID, DEFAULT_RUN_TS)

@@ -6,6 +6,8 @@ removed by Spark's own overwrite commit and nothing else is deleted.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -78,3 +80,39 @@ class Lake:
         """Define (or redefine) a named view over a query."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def catalog_table(self, name: str, schema: T.StructType, partition_by: list[str]) -> str:
+        """Register a partitioned lake table in the session catalog and return its name.
+
+        The catalog entry lets Spark replace single partitions by value with
+        ``INSERT OVERWRITE ... PARTITION``, including emptying one.
+        """
+        ident = "plantline_" + hashlib.md5(self.path(name).encode()).hexdigest()[:16]
+        data_cols = [f for f in schema.fields if f.name not in partition_by]
+        part_cols = [schema[c] for c in partition_by]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {ident} ({ddl}) USING {self.fmt} "
+            f"PARTITIONED BY ({parts}) LOCATION '{self.path(name)}'"
+        )
+        self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        return ident
+
+    def empty_partitions(
+        self, name: str, schema: T.StructType, column: str, values: list[str]
+    ) -> None:
+        """Replace the partitions ``column = value`` of a table with nothing.
+
+        ``values`` are partition values as text (dates as ISO dates); the list
+        is small, one entry per partition to clear.
+        """
+        if not values:
+            return
+        ident = self.catalog_table(name, schema, [column])
+        data_cols = [f for f in schema.fields if f.name != column]
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        for value in values:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {ident} PARTITION (`{column}` = '{value}') SELECT {nulls} WHERE false"
+            )

@@ -1,0 +1 @@
+"""Structured Streaming versions of the daily production table and inventory validation."""
