@@ -21,7 +21,7 @@ from plantline.plans.model import (
     SECOND_RUN_TS,
     FactoryModel,
 )
-from plantline.session import fresh_workspace
+from plantline.session import apply_job_conf, fresh_workspace
 from plantline.sources.lake import Lake
 from plantline.sources.tables import load_sources, read_source
 
@@ -33,9 +33,15 @@ LOG_RUNS = [(DEFAULT_RUN_ID, DEFAULT_RUN_TS), (SECOND_RUN_ID, SECOND_RUN_TS)]
 
 
 def _model(spark: SparkSession, folder: str) -> FactoryModel:
+    apply_job_conf(spark)
     return FactoryModel.from_folder(spark, folder)
 
 
+def _sources(spark: SparkSession, folder: str):
+    apply_job_conf(spark)
+    return load_sources(spark, folder)
+
+
 # Silver -----------------------------------------------------------------------
 def silver_workorders(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).workorders.clean()
@@ -243,20 +249,20 @@ def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # Profiles ----------------------------------------------------------------------
 def source_table_census(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.source_table_census(load_sources(spark, folder).items())
+    return profiling.source_table_census(_sources(spark, folder).items())
 
 
 def next_key_start(spark: SparkSession, folder: str) -> DataFrame:
-    sources = load_sources(spark, folder)
+    sources = _sources(spark, folder)
     return profiling.next_key_start([(n, sources.table(n)) for n in S.OPERATIONAL_TABLES])
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.duplicate_key_report(load_sources(spark, folder).items())
+    return profiling.duplicate_key_report(_sources(spark, folder).items())
 
 
 def dimension_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    sources = load_sources(spark, folder)
+    sources = _sources(spark, folder)
     return profiling.dimension_label_conflicts(sources.plants, sources.products)
 
 
@@ -274,11 +280,13 @@ DEFAULT_RETENTION_CUTOFF = "2026-10-01"
 
 
 def _lake(spark: SparkSession, label: str) -> Lake:
+    apply_job_conf(spark)
     return Lake(spark, fresh_workspace(spark, label))
 
 
 def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The source tables exactly as extracted, with their own schemas."""
+    apply_job_conf(spark)
     return {name: read_source(spark, folder, name) for name in S.SOURCE_TABLES}
 
 

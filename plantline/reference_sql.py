@@ -14,13 +14,22 @@ _DIR = Path(__file__).parent / "sql"
 PRELUDE = "validated_tables"
 
 
-def reference_sql(name: str) -> str:
-    """The SQL of query ``name``, prelude included."""
-    body = (_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+def with_prelude(body: str) -> str:
+    """Put the validated-table definitions in front of a statement.
+
+    ``body`` is either a final SELECT or further CTE definitions followed by
+    one.
+    """
+    body = body.strip().rstrip(";")
     prelude = (_DIR / f"{PRELUDE}.sql").read_text().strip()
     joiner = "\n" if body[:6].upper() == "SELECT" else ",\n"
     return f"WITH {prelude}{joiner}{body}"
 
 
+def reference_sql(name: str) -> str:
+    """The SQL of query ``name``, prelude included."""
+    return with_prelude((_DIR / f"{name}.sql").read_text())
+
+
 def reference_queries() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != PRELUDE)
