@@ -60,8 +60,11 @@ def incremental_ingest(
         batch = silver.stamp_ingestion(new_rows, ingest_ts).withColumn("load_mark", F.lit(load))
         target = f"bronze_inc_{name}"
         lake.replace_partitions(batch, target, ["load_mark"])
+        stored_schema = T.StructType(
+            batch.schema.fields[:-1] + [T.StructField("load_mark", T.StringType())]
+        )
         stats = (
-            lake.read(target)
+            lake.read(target, stored_schema)
             .where(F.col("load_mark") == load)
             .agg(F.count(F.lit(1)).alias("rows_added"), F.max(id_col).alias("max_new"))
             .first()

@@ -13,25 +13,28 @@ def jdbc_scan(
     partition_column: str | None = None,
     num_partitions: int = 8,
     bounds: tuple[int, int] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Read a whole table with the schema the database reports.
 
     With ``partition_column`` (a numeric id) the read is split into
     ``num_partitions`` range queries that run in parallel; bounds default to
     the column's current minimum and maximum, fetched by one pushed-down
-    query.
+    query in which the column is quoted with ``quote`` (the database's
+    identifier quote).
     """
     base = dict(options or {})
     base["url"] = url
     if partition_column is None:
         return spark.read.format("jdbc").options(**base).option("dbtable", table).load()
     if bounds is None:
+        q = f"{quote}{partition_column}{quote}"
         probe = (
             spark.read.format("jdbc")
             .options(**base)
             .option(
                 "query",
-                f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}",
+                f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}",
             )
             .load()
             .first()
