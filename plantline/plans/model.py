@@ -31,6 +31,7 @@ class FactoryModel:
     def __init__(self, sources: Sources, ingest_ts: str | datetime = DEFAULT_INGEST_TS) -> None:
         self.sources = sources
         self.ingest_ts = ingest_ts
+        self._bronze: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(
@@ -39,7 +40,9 @@ class FactoryModel:
         return cls(load_sources(spark, folder), ingest_ts)
 
     def bronze(self, name: str) -> DataFrame:
-        return silver.stamp_ingestion(self.sources.table(name), self.ingest_ts)
+        if name not in self._bronze:
+            self._bronze[name] = silver.stamp_ingestion(self.sources.table(name), self.ingest_ts)
+        return self._bronze[name]
 
     # Silver -----------------------------------------------------------------
     @cached_property
@@ -61,28 +64,28 @@ class FactoryModel:
     def validations(self) -> list[Validation]:
         return [self.workorders, self.productionruns, self.qualityinspections, self.inventory]
 
-    @property
+    @cached_property
     def clean_workorders(self) -> DataFrame:
         return self.workorders.clean()
 
-    @property
+    @cached_property
     def clean_runs(self) -> DataFrame:
         return silver.clean_runs_from(self.bronze(S.PRODUCTIONRUNS), self.clean_workorders)
 
-    @property
+    @cached_property
     def clean_inspections(self) -> DataFrame:
         return silver.clean_inspections_from(self.bronze(S.QUALITYINSPECTIONS), self.clean_runs)
 
-    @property
+    @cached_property
     def clean_inventory(self) -> DataFrame:
         return self.inventory.clean()
 
-    @property
+    @cached_property
     def runs_passing(self) -> DataFrame:
         """Runs passing rules 4 and 5; the work-order join supplies rule 6."""
         return silver.runs_passing_row_rules(self.bronze(S.PRODUCTIONRUNS))
 
-    @property
+    @cached_property
     def inspections_passing(self) -> DataFrame:
         return silver.inspections_passing_row_rules(self.bronze(S.QUALITYINSPECTIONS))
 
@@ -98,25 +101,25 @@ class FactoryModel:
     def inspection_lineage(self) -> DataFrame:
         return lineage.inspection_lineage(self.inspections_passing, self.runs_passing, self.clean_workorders)
 
-    @property
+    @cached_property
     def daily_output(self) -> DataFrame:
         return lineage.daily_work_order_output(self.runs_passing, self.clean_workorders)
 
-    @property
+    @cached_property
     def daily_defects(self) -> DataFrame:
         return lineage.daily_work_order_defects(
             self.inspections_passing, self.runs_passing, self.clean_workorders
         )
 
-    @property
+    @cached_property
     def gold_production(self) -> DataFrame:
         return gold.gold_production_daily(self.daily_output, self.sources.plants, self.sources.products)
 
-    @property
+    @cached_property
     def gold_quality(self) -> DataFrame:
         return gold.gold_quality_daily(self.daily_defects, self.sources.plants, self.sources.products)
 
-    @property
+    @cached_property
     def gold_inventory(self) -> DataFrame:
         return gold.gold_inventory_snapshot(self.clean_inventory, self.sources.plants, self.sources.products)
 

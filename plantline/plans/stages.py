@@ -7,6 +7,8 @@ the logs are partitioned by run id and a rerun replaces only its own run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -20,6 +22,19 @@ from plantline.sources.lake import Lake
 from pyspark.sql import types as T
 
 
+def concurrently(*tasks: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions from parallel threads and wait for all.
+
+    Spark schedules the jobs side by side, so small tables do not leave the
+    cluster idle while each waits its turn. The first error is raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -41,8 +56,12 @@ def bronze_ingest(lake: Lake, sources: dict[str, DataFrame], ingest_ts: str | da
     Each source is read once, by its write. Returns (source_table,
     target_table, row_count) counted from the stored bronze tables.
     """
-    for name in S.SOURCE_TABLES:
-        lake.overwrite(silver.stamp_ingestion(sources[name], ingest_ts), f"bronze_{name}")
+    concurrently(
+        *[
+            (lambda n=name: lake.overwrite(silver.stamp_ingestion(sources[n], ingest_ts), f"bronze_{n}"))
+            for name in S.SOURCE_TABLES
+        ]
+    )
     return _union(
         [
             lake.read(f"bronze_{name}").agg(
@@ -65,15 +84,18 @@ QUARANTINE_TABLES = [f"{S.silver_name(n)}_quarantine" for n in S.OPERATIONAL_TAB
 def _store_validation(lake: Lake, v: Validation, run_ts: str | datetime) -> list[tuple[str, str, int]]:
     """Write clean, quarantine and undecided rows of one annotated pass; return rule counts.
 
-    The annotated frame is kept for the three writes and the count, so the
+    The annotated frame is kept while the rules are counted (which fills the
+    cache) and the three outputs are written side by side from it, so the
     source is scanned and its keys looked up once.
     """
     v.annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.overwrite(v.clean(), v.table_name)
-        lake.overwrite(v.quarantined(run_ts), f"{v.table_name}_quarantine")
-        lake.overwrite(v.undecided(), f"{v.table_name}_undecided")
         counts = [(r.table_name, r.rule_name, int(r.issue_count)) for r in v.rule_counts().collect()]
+        concurrently(
+            lambda: lake.overwrite(v.clean(), v.table_name),
+            lambda: lake.overwrite(v.quarantined(run_ts), f"{v.table_name}_quarantine"),
+            lambda: lake.overwrite(v.undecided(), f"{v.table_name}_undecided"),
+        )
     finally:
         v.annotated.unpersist()
     return counts
@@ -88,20 +110,30 @@ def silver_validation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> Da
     """
     spark = lake.spark
     bronze = {n: lake.read(f"bronze_{n}") for n in S.SOURCE_TABLES}
-    counts = []
-    counts += _store_validation(lake, silver.validate_workorders(bronze[S.WORKORDERS]), run_ts)
-    runs = silver.validate_productionruns(bronze[S.PRODUCTIONRUNS], lake.read(S.silver_name(S.WORKORDERS)))
-    counts += _store_validation(lake, runs, run_ts)
-    insp = silver.validate_qualityinspections(
-        bronze[S.QUALITYINSPECTIONS], lake.read(S.silver_name(S.PRODUCTIONRUNS))
-    )
-    counts += _store_validation(lake, insp, run_ts)
-    for name in S.REFERENCE_TABLES:
-        lake.overwrite(silver.copy_reference(bronze[name], name), S.silver_name(name))
-    inv = silver.validate_inventory(
-        bronze[S.INVENTORY], lake.read(S.silver_name(S.PLANTS)), lake.read(S.silver_name(S.PRODUCTS))
-    )
-    counts += _store_validation(lake, inv, run_ts)
+
+    def chain() -> list:
+        out = _store_validation(lake, silver.validate_workorders(bronze[S.WORKORDERS]), run_ts)
+        runs = silver.validate_productionruns(bronze[S.PRODUCTIONRUNS], lake.read(S.silver_name(S.WORKORDERS)))
+        out += _store_validation(lake, runs, run_ts)
+        insp = silver.validate_qualityinspections(
+            bronze[S.QUALITYINSPECTIONS], lake.read(S.silver_name(S.PRODUCTIONRUNS))
+        )
+        return out + _store_validation(lake, insp, run_ts)
+
+    def stock() -> list:
+        concurrently(
+            *[
+                (lambda n=name: lake.overwrite(silver.copy_reference(bronze[n], n), S.silver_name(n)))
+                for name in S.REFERENCE_TABLES
+            ]
+        )
+        inv = silver.validate_inventory(
+            bronze[S.INVENTORY], lake.read(S.silver_name(S.PLANTS)), lake.read(S.silver_name(S.PRODUCTS))
+        )
+        return _store_validation(lake, inv, run_ts)
+
+    chained, stocked = concurrently(chain, stock)
+    counts = chained + stocked
     rule_counts = spark.createDataFrame(counts, "table_name string, rule_name string, issue_count bigint")
     lake.replace_partitions(audit.dq_log_rows(rule_counts, run_id, run_ts), "dq_issues_log", ["run_id"])
     return read_dq_log(lake).where(F.col("run_id") == run_id)
@@ -125,9 +157,11 @@ def build_gold(lake: Lake) -> None:
     products = lake.read(S.silver_name(S.PRODUCTS))
     daily_output = lineage.daily_work_order_output(runs, wo)
     daily_defects = lineage.daily_work_order_defects(insp, runs, wo)
-    lake.overwrite(gold.gold_production_daily(daily_output, plants, products), "gold_production_daily")
-    lake.overwrite(gold.gold_quality_daily(daily_defects, plants, products), "gold_quality_daily")
-    lake.overwrite(gold.gold_inventory_snapshot(inv, plants, products), "gold_inventory_snapshot")
+    concurrently(
+        lambda: lake.overwrite(gold.gold_production_daily(daily_output, plants, products), "gold_production_daily"),
+        lambda: lake.overwrite(gold.gold_quality_daily(daily_defects, plants, products), "gold_quality_daily"),
+        lambda: lake.overwrite(gold.gold_inventory_snapshot(inv, plants, products), "gold_inventory_snapshot"),
+    )
 
 
 def gold_curation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> DataFrame:
@@ -165,12 +199,14 @@ def define_kpi_view(lake: Lake) -> DataFrame:
 def warehouse_star_build(lake: Lake) -> DataFrame:
     """Replace the six warehouse tables and the KPI view; report each object's rows."""
     gp, gq, gi = (lake.read(n) for n in GOLD_TABLES)
-    lake.overwrite(star.dim_plant(lake.read(S.silver_name(S.PLANTS))), "dim_plant")
-    lake.overwrite(star.dim_product(lake.read(S.silver_name(S.PRODUCTS))), "dim_product")
-    lake.overwrite(star.dim_date(gp, gq, gi), "dim_date")
-    lake.overwrite(star.fact_production_daily(gp), "fact_production_daily")
-    lake.overwrite(star.fact_quality_daily(gq), "fact_quality_daily")
-    lake.overwrite(star.fact_inventory_snapshot(gi), "fact_inventory_snapshot")
+    concurrently(
+        lambda: lake.overwrite(star.dim_plant(lake.read(S.silver_name(S.PLANTS))), "dim_plant"),
+        lambda: lake.overwrite(star.dim_product(lake.read(S.silver_name(S.PRODUCTS))), "dim_product"),
+        lambda: lake.overwrite(star.dim_date(gp, gq, gi), "dim_date"),
+        lambda: lake.overwrite(star.fact_production_daily(gp), "fact_production_daily"),
+        lambda: lake.overwrite(star.fact_quality_daily(gq), "fact_quality_daily"),
+        lambda: lake.overwrite(star.fact_inventory_snapshot(gi), "fact_inventory_snapshot"),
+    )
     view = define_kpi_view(lake)
     kinds = dict(WAREHOUSE_OBJECTS)
     parts = [

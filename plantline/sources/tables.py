@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     instead of failing the job. Unlisted columns are dropped; a missing column
     becomes a typed NULL.
     """
+    current = [(f.name, f.dataType) for f in df.schema.fields]
+    if current == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -33,34 +36,38 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
-@dataclass
 class Sources:
-    """The seven source tables, each conformed to its declared schema."""
+    """The seven source tables, each read and conformed on first use.
 
-    plants: DataFrame
-    products: DataFrame
-    suppliers: DataFrame
-    workorders: DataFrame
-    productionruns: DataFrame
-    qualityinspections: DataFrame
-    inventory: DataFrame
+    A query that needs two tables never touches the other five.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame]) -> None:
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, self.table(name)) for name in S.SOURCE_TABLES]
 
+    plants = property(lambda self: self.table(S.PLANTS))
+    products = property(lambda self: self.table(S.PRODUCTS))
+    suppliers = property(lambda self: self.table(S.SUPPLIERS))
+    workorders = property(lambda self: self.table(S.WORKORDERS))
+    productionruns = property(lambda self: self.table(S.PRODUCTIONRUNS))
+    qualityinspections = property(lambda self: self.table(S.QUALITYINSPECTIONS))
+    inventory = property(lambda self: self.table(S.INVENTORY))
+
 
 def load_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> Sources:
-    """Lazily read and conform all seven source tables from a folder."""
-    frames = {
-        name: conform(read_source(spark, folder, name, fmt), S.SOURCE_SCHEMAS[name])
-        for name in S.SOURCE_TABLES
-    }
-    return Sources(**frames)
+    """Read and conform source tables from a folder, each on first use."""
+    return Sources(lambda name: conform(read_source(spark, folder, name, fmt), S.SOURCE_SCHEMAS[name]))
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
     """Wrap already loaded frames (bronze tables, stream batches, tests)."""
-    return Sources(**{name: frames[name] for name in S.SOURCE_TABLES})
+    return Sources(lambda name: frames[name])
