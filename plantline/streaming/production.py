@@ -83,8 +83,12 @@ def stream_production_daily(
     products: DataFrame,
     checkpoint: str,
 ) -> DataFrame:
-    """Run the stream over everything available, then return the maintained table."""
-    clean = silver.validate_workorders(workorders).clean()
+    """Run the stream over everything available, then return the maintained table.
+
+    Clean work orders are validated once and stored, so each micro-batch
+    joins a stored table instead of re-validating the work orders.
+    """
+    clean = lake.overwrite(silver.validate_workorders(workorders).clean(), "stream_clean_workorders")
     query = start_production_stream(lake, runs_stream, clean, checkpoint)
     query.awaitTermination()
     return current_production(lake, plants, products)

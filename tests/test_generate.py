@@ -1,0 +1,68 @@
+"""Generated rows: id continuity, value ranges, fault rates, parents, determinism."""
+
+from pyspark.sql import functions as F
+
+from plantline import schemas as S
+from plantline.operators import generate as G
+from plantline.sources.tables import load_sources
+
+
+def test_work_orders_continue_ids_and_keep_ranges(spark, sf001):
+    src = load_sources(spark, sf001)
+    out = G.generate_workorders(spark, src.workorders, src.products, src.plants, n=20_000, seed=7)
+    top = src.workorders.agg(F.max("WorkOrderID")).first()[0]
+    stats = out.agg(
+        F.min("WorkOrderID"), F.max("WorkOrderID"), F.count_distinct("WorkOrderID"),
+        F.min("PlannedQuantity"), F.max("PlannedQuantity"), F.avg(F.col("PlannedQuantity").isNull().cast("double")),
+        F.avg((F.col("PlannedEndDate") < F.col("PlannedStartDate")).cast("double")),
+    ).first()
+    assert (stats[0], stats[1], stats[2]) == (top + 1, top + 20_000, 20_000)
+    assert 500 <= stats[3] and stats[4] <= 2999
+    assert 0.005 < stats[5] < 0.015
+    assert 0.3 < stats[6] < 0.6
+    assert out.join(src.products, "ProductID", "left_anti").count() == 0
+    assert out.join(src.plants, "PlantID", "left_anti").count() == 0
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in S.SOURCE_SCHEMAS[S.WORKORDERS]]
+
+
+def test_runs_inspections_inventory_ranges(spark, sf001):
+    src = load_sources(spark, sf001)
+    runs = G.generate_productionruns(spark, src.productionruns, src.workorders, n=20_000, seed=3)
+    r = runs.agg(F.min("ActualQuantity"), F.max("ActualQuantity"), F.min("ScrapQuantity"), F.max("ScrapQuantity"),
+                 F.avg((F.col("ScrapQuantity") < 0).cast("double"))).first()
+    assert 400 <= r[0] and r[1] <= 2999 and -10 <= r[2] and r[3] <= 59 and 0.005 < r[4] < 0.015
+    insp = G.generate_inspections(spark, src.qualityinspections, src.productionruns, n=20_000, seed=3)
+    assert {x[0] for x in insp.select("DefectType").distinct().collect()} == set(G.DEFECT_TYPES)
+    i = insp.agg(F.min("DefectCount"), F.max("DefectCount")).first()
+    assert 0 <= i[0] and i[1] <= 11
+    inv = G.generate_inventory(spark, src.inventory, src.products, src.plants, n=20_000, seed=3)
+    v = inv.agg(F.min("QuantityOnHand"), F.max("QuantityOnHand"), F.min("LastUpdated"), F.max("LastUpdated")).first()
+    assert -50 <= v[0] and v[1] <= 4999
+    assert (v[3] - v[2]).days <= G.DAYS_BACK - 1
+
+
+def test_output_does_not_depend_on_partitioning(spark, sf001):
+    src = load_sources(spark, sf001)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    outs = []
+    for n in ("1", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        df = G.generate_productionruns(spark, src.productionruns.repartition(int(n)), src.workorders, n=5_000, seed=11)
+        outs.append(sorted((tuple(r) for r in df.collect()), key=repr))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert outs[0] == outs[1]
+
+
+def test_dense_index_numbers_every_parent_row_once(spark):
+    # Made-up parent keys with repeats.
+    parents = spark.range(1000).select((F.col("id") % 700).alias("k"))
+    indexed, total = G.dense_index(parents, "k", buckets=16)
+    assert total == 1000
+    idx = sorted(r[0] for r in indexed.select("_idx").collect())
+    assert idx == list(range(1000))
+
+
+def test_empty_table_starts_at_the_default(spark):
+    empty = spark.createDataFrame([], S.SOURCE_SCHEMAS[S.INVENTORY])
+    keys = G.next_keys(spark, empty, "InventoryID", 3, S.EMPTY_TABLE_MAX_ID[S.INVENTORY])
+    assert [r[0] for r in keys.orderBy("InventoryID").collect()] == [7001, 7002, 7003]
