@@ -11,15 +11,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantline import schemas as S
 from plantline.operators import audit, gold, lineage, silver, star
-from plantline.operators.validate import Validation
+from plantline.operators.validate import REASON, STATUS, Validation, rule_flag
 from plantline.sources.lake import Lake
-from pyspark.sql import types as T
 
 
 def concurrently(*tasks: Callable[[], object]) -> list[object]:
@@ -84,21 +83,23 @@ QUARANTINE_TABLES = [f"{S.silver_name(n)}_quarantine" for n in S.OPERATIONAL_TAB
 def _store_validation(lake: Lake, v: Validation, run_ts: str | datetime) -> list[tuple[str, str, int]]:
     """Write clean, quarantine and undecided rows of one annotated pass; return rule counts.
 
-    The annotated frame is kept while the rules are counted (which fills the
-    cache) and the three outputs are written side by side from it, so the
-    source is scanned and its keys looked up once.
+    The annotated pass (rows, rule flags, status, first reason) is computed
+    once and stored partitioned by status, which cuts the lineage: the three
+    outputs then each read one partition and the rule counts read only the
+    flag columns, side by side, without scanning the source or looking its
+    keys up again.
     """
-    v.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = [(r.table_name, r.rule_name, int(r.issue_count)) for r in v.rule_counts().collect()]
-        concurrently(
-            lambda: lake.overwrite(v.clean(), v.table_name),
-            lambda: lake.overwrite(v.quarantined(run_ts), f"{v.table_name}_quarantine"),
-            lambda: lake.overwrite(v.undecided(), f"{v.table_name}_undecided"),
-        )
-    finally:
-        v.annotated.unpersist()
-    return counts
+    stored_name = f"{v.table_name}_annotated"
+    keep = v.columns + [rule_flag(i) for i in range(len(v.rules))] + [REASON, STATUS]
+    lake.overwrite(v.annotated.select(*keep), stored_name, partition_by=[STATUS])
+    stored = Validation(v.table_name, v.columns, v.rules, lake.read(stored_name))
+    counts, *_ = concurrently(
+        lambda: stored.rule_counts().collect(),
+        lambda: lake.overwrite(stored.clean(), v.table_name),
+        lambda: lake.overwrite(stored.quarantined(run_ts), f"{v.table_name}_quarantine"),
+        lambda: lake.overwrite(stored.undecided(), f"{v.table_name}_undecided"),
+    )
+    return [(r.table_name, r.rule_name, int(r.issue_count)) for r in counts]
 
 
 def silver_validation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> DataFrame:
