@@ -24,6 +24,7 @@ from plantline.plans.model import (
 from plantline.session import apply_job_conf, fresh_workspace
 from plantline.sources.lake import Lake
 from plantline.sources.tables import load_sources, read_source
+from plantline.functions.frames import union_all
 
 # Day up to which the carried-forward inventory series runs when none is given.
 DEFAULT_CARRY_FORWARD_END = "2026-11-29"
@@ -44,59 +45,73 @@ def _sources(spark: SparkSession, folder: str):
 
 # Silver -----------------------------------------------------------------------
 def silver_workorders(spark: SparkSession, folder: str) -> DataFrame:
+    """Work orders passing all three work-order rules, unchanged, with ingestion_ts."""
     return _model(spark, folder).workorders.clean()
 
 
 def silver_workorders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Work orders breaking a work-order rule, with the first broken rule's reason and the quarantine time."""
     return _model(spark, folder).workorders.quarantined(DEFAULT_RUN_TS)
 
 
 def silver_productionruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs with non-negative quantities whose work order is clean, unchanged."""
     return _model(spark, folder).productionruns.clean()
 
 
 def silver_productionruns_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs breaking a run rule, including runs of missing or rejected work orders, with the first reason."""
     return _model(spark, folder).productionruns.quarantined(DEFAULT_RUN_TS)
 
 
 def silver_qualityinspections(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspections with a non-negative count whose run is clean; defect types exactly as given."""
     return _model(spark, folder).qualityinspections.clean()
 
 
 def silver_qualityinspections_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspections breaking an inspection rule, including those of rejected or missing runs, with the first reason."""
     return _model(spark, folder).qualityinspections.quarantined(DEFAULT_RUN_TS)
 
 
 def silver_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory counts with a non-negative quantity whose product and plant exist in the reference tables."""
     return _model(spark, folder).inventory.clean()
 
 
 def silver_inventory_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory counts that are negative or name an unknown product or plant, with the first reason."""
     return _model(spark, folder).inventory.quarantined(DEFAULT_RUN_TS)
 
 
 def silver_plants(spark: SparkSession, folder: str) -> DataFrame:
+    """Plants with declared types; nothing removed, repeats and conflicting names kept."""
     return _model(spark, folder).reference(S.PLANTS)
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with declared types; nothing removed or trimmed."""
     return _model(spark, folder).reference(S.PRODUCTS)
 
 
 def silver_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers with declared types; nothing removed."""
     return _model(spark, folder).reference(S.SUPPLIERS)
 
 
 def undecided_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operational table: input, clean, quarantined and undecided row counts (undecided: a NULL left a rule open)."""
     parts = [v.status_counts() for v in _model(spark, folder).validations()]
-    return profiling._union(parts)
+    return union_all(parts)
 
 
 def dq_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling._union([v.rule_counts() for v in _model(spark, folder).validations()])
+    """The twelve rule counts of one validation, each rule counted on its own, zeros included."""
+    return union_all([v.rule_counts() for v in _model(spark, folder).validations()])
 
 
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per table and first-failure reason."""
     model = _model(spark, folder)
     return audit.quarantine_reason_summary(
         {v.table_name: v.quarantined(DEFAULT_RUN_TS) for v in model.validations()}
@@ -104,6 +119,7 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and inspections rejected only by the parent check, by the parent's fate (NULL key, missing, rejected)."""
     model = _model(spark, folder)
     return quality.cascade_rejections(
         model.productionruns.annotated,
@@ -115,22 +131,27 @@ def cascade_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 # Lineage and gold ---------------------------------------------------------------
 def run_work_order_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean run paired with each clean row of its work order, carrying plant and product."""
     return _model(spark, folder).run_lineage
 
 
 def inspection_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean inspection traced through its clean run to its clean work order, plant and product."""
     return _model(spark, folder).inspection_lineage
 
 
 def gold_production_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily actual and scrap per plant and product, labelled; stored as the gold table and read back."""
     return _store(spark, _model(spark, folder).gold_production, "gold_production_daily")
 
 
 def gold_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily defects per plant, product and exact defect type, dated by inspection; stored and read back."""
     return _store(spark, _model(spark, folder).gold_quality, "gold_quality_daily")
 
 
 def gold_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily on-hand per plant and product as the sum of that day's clean counts; stored and read back."""
     return _store(spark, _model(spark, folder).gold_inventory, "gold_inventory_snapshot")
 
 
@@ -143,85 +164,103 @@ def vw_production_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten KPI rows with the latest dates, ties broken by ids and labels."""
     return star.latest_kpis(_model(spark, folder).kpi)
 
 
 # Production reports -------------------------------------------------------------
 def plant_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly runs, actual and scrap per plant, scrap rate as a ratio of sums."""
     return production.plant_performance(_model(spark, folder).daily_output)
 
 
 def plant_output_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly actual output per plant and its change from the calendar month before."""
     return production.plant_output_month_change(production.plant_performance(_model(spark, folder).daily_output))
 
 
 def rolling_7day_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plant and production day, totals over the seven calendar days ending that day."""
     return production.rolling_7day_production(_model(spark, folder).daily_output)
 
 
 def production_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily actual output per plant and day of the week."""
     return production.production_by_weekday(_model(spark, folder).daily_output)
 
 
 def top_scrap_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most scrapped units over all clean runs."""
     return production.top_scrap_products(_model(spark, folder).daily_output)
 
 
 def category_production_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Production totals per category and month, per category, and overall."""
     model = _model(spark, folder)
     return production.category_production_rollup(model.daily_output, model.sources.products)
 
 
 def work_order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned versus produced good quantity for each clean work order."""
     model = _model(spark, folder)
     return production.work_order_fulfilment(model.clean_workorders, model.runs_passing)
 
 
 def runs_outside_plan_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean runs dated outside their work order's planned window, with the distance in days."""
     model = _model(spark, folder)
     return production.runs_outside_plan_window(model.runs_passing, model.clean_workorders)
 
 
 def approx_scrap_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of each plant's daily scrap rate."""
     return production.approx_scrap_rate_quantiles(_model(spark, folder).daily_output)
 
 
 def approx_active_work_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct work orders with clean output per plant and month (exact below 200)."""
     return production.approx_active_work_orders(_model(spark, folder).daily_output)
 
 
 def plant_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Output, scrap, defects and on-hand stock per plant and day."""
     model = _model(spark, folder)
     return production.plant_daily_scorecard(model.daily_output, model.daily_defects, model.clean_inventory)
 
 
 # Quality reports ---------------------------------------------------------------
 def defect_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Defects per unit produced per date, plant and product."""
     model = _model(spark, folder)
     return quality.defect_rate(model.daily_defects, model.daily_output)
 
 
 def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plant, folded defect types ranked by defects with share and cumulative share."""
     return quality.defect_pareto(_model(spark, folder).daily_defects)
 
 
 def inspection_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean inspections dated before the run they inspect."""
     model = _model(spark, folder)
     return quality.inspection_date_anomalies(model.inspections_passing, model.clean_runs)
 
 
 # Inventory ----------------------------------------------------------------------
 def inventory_latest_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest counted day and its summed on-hand per plant and product."""
     return inventory.inventory_latest_position(_model(spark, folder).clean_inventory)
 
 
 def inventory_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plant, the share of tracked products whose latest on-hand is above zero."""
     return inventory.inventory_availability(
         inventory.inventory_latest_position(_model(spark, folder).clean_inventory)
     )
 
 
 def inventory_daily_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily on-hand per plant and product up to the end date, carrying the last count forward."""
     return inventory.inventory_daily_carry_forward(
         _model(spark, folder).clean_inventory, DEFAULT_CARRY_FORWARD_END
     )
@@ -234,14 +273,17 @@ def _inventory_batch_counts(model: FactoryModel) -> DataFrame:
 
 
 def dq_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rule counts per daily batch and their change from the batch before."""
     return monitor.dq_trend(_inventory_batch_counts(_model(spark, folder)))
 
 
 def dq_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rule counts flagged when far from the previous seven daily batches."""
     return monitor.dq_drift(_inventory_batch_counts(_model(spark, folder)))
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily batches whose gold inventory row count is far from the previous seven batches."""
     model = _model(spark, folder)
     batches = monitor.daily_batches(model.sources.inventory, "LastUpdated")
     return monitor.volume_anomalies(batches, model.gold_inventory)
@@ -249,24 +291,29 @@ def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # Profiles ----------------------------------------------------------------------
 def source_table_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the seven source tables."""
     return profiling.source_table_census(_sources(spark, folder).items())
 
 
 def next_key_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operational table, the highest id (or the empty-table default) and the next id."""
     sources = _sources(spark, folder)
     return profiling.next_key_start([(n, sources.table(n)) for n in S.OPERATIONAL_TABLES])
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids found in two or more rows of a source table, with row and version counts."""
     return profiling.duplicate_key_report(_sources(spark, folder).items())
 
 
 def dimension_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plant and product ids carrying more than one label pair after the 100-character cut."""
     sources = _sources(spark, folder)
     return profiling.dimension_label_conflicts(sources.plants, sources.products)
 
 
 def workorder_dimension_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean work orders whose plant or product is NULL or unknown."""
     model = _model(spark, folder)
     return profiling.workorder_dimension_gaps(model.clean_workorders, model.sources.plants, model.sources.products)
 
@@ -299,10 +346,12 @@ def _through_silver(spark: SparkSession, folder: str, label: str, runs: int = 1)
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the seven source tables unchanged plus ingestion_ts; report each table's row count."""
     return stages.bronze_ingest(_lake(spark, "bronze_ingest"), _raw(spark, folder), DEFAULT_INGEST_TS)
 
 
 def silver_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze then silver: validate, store clean, quarantine and undecided rows, append this run's 12 log rows."""
     lake = _lake(spark, "silver_validation_run")
     stages.bronze_ingest(lake, _raw(spark, folder), DEFAULT_INGEST_TS)
     return stages.silver_validation_run(lake, DEFAULT_RUN_ID, DEFAULT_RUN_TS)
@@ -314,14 +363,17 @@ def dq_issues_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_run_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct runs in the data-quality log after two validation runs."""
     return audit.dq_run_count(stages.read_dq_log(_through_silver(spark, folder, "dq_run_count", runs=2)))
 
 
 def latest_dq_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest data-quality log rows after two validation runs, in a fixed order."""
     return audit.latest_dq_issues(stages.read_dq_log(_through_silver(spark, folder, "latest_dq_issues", runs=2)))
 
 
 def gold_curation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Through silver, then build the three gold tables and append this run's summary row."""
     lake = _through_silver(spark, folder, "gold_curation_run")
     return stages.gold_curation_run(lake, DEFAULT_RUN_ID, DEFAULT_RUN_TS)
 
@@ -335,12 +387,14 @@ def run_summary_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Through gold, then replace the six warehouse tables and the KPI view; report each object's rows."""
     lake = _through_silver(spark, folder, "warehouse_star_build")
     stages.build_gold(lake)
     return stages.warehouse_star_build(lake)
 
 
 def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All four stages in order under one run id; one row per table written."""
     lake = _lake(spark, "daily_refresh_run")
     return stages.daily_refresh_run(lake, _raw(spark, folder), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
 
@@ -350,26 +404,32 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def dim_plant(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct plants with labels cut to 100 characters; stored as dim_plant."""
     return _store(spark, star.dim_plant(_model(spark, folder).reference(S.PLANTS)), "dim_plant")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products with labels cut to 100 characters; stored as dim_product."""
     return _store(spark, star.dim_product(_model(spark, folder).reference(S.PRODUCTS)), "dim_product")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every date seen in any gold table with calendar parts; stored as dim_date."""
     return _store(spark, _model(spark, folder).dim_date, "dim_date")
 
 
 def fact_production_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold production without labels; stored as fact_production_daily."""
     return _store(spark, star.fact_production_daily(_model(spark, folder).gold_production), "fact_production_daily")
 
 
 def fact_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold quality without labels, defect type cut to 100 characters; stored as fact_quality_daily."""
     return _store(spark, star.fact_quality_daily(_model(spark, folder).gold_quality), "fact_quality_daily")
 
 
 def fact_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold inventory without labels; stored as fact_inventory_snapshot."""
     return _store(
         spark, star.fact_inventory_snapshot(_model(spark, folder).gold_inventory), "fact_inventory_snapshot"
     )
@@ -381,21 +441,25 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every source table as one batch of its bronze history; report rows per table and batch."""
     lake = _lake(spark, "bronze_history_ingest")
     return lifecycle.bronze_history_ingest(lake, _raw(spark, folder), FIRST_BATCH_ID, DEFAULT_INGEST_TS)
 
 
 def date_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store gold production divided by date, then rerun one date range; return the stored table."""
     lake = _lake(spark, "date_partitioned_write")
     return lifecycle.date_partitioned_write(lake, _model(spark, folder).gold_production, *DEFAULT_RANGE)
 
 
 def retention_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive operational rows dated before the cutoff, then remove them from the kept tables."""
     lake = _lake(spark, "retention_archive")
     lifecycle.seed_retained(lake, _raw(spark, folder))
     return lifecycle.retention_archive(lake, DEFAULT_RETENTION_CUTOFF)
 
 
 def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Record each source table's row count and every column's NULL count for one run."""
     lake = _lake(spark, "table_metrics")
     return lifecycle.record_table_metrics(lake, _raw(spark, folder), DEFAULT_RUN_ID, DEFAULT_RUN_TS)

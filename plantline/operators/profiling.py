@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 from plantline import schemas as S
 from plantline.functions.calendar import timestamp_lit
 from plantline.functions.labels import cut_label
+from plantline.functions.frames import union_all
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
 
 def source_table_census(tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """Row count of each table, repeats and NULL rows included."""
-    return _union(
+    return union_all(
         [df.agg(F.lit(name).alias("TableName"), F.count(F.lit(1)).alias("TotalRows")) for name, df in tables]
     )
 
@@ -36,7 +31,7 @@ def next_key_start(tables: list[tuple[str, DataFrame]]) -> DataFrame:
                 F.lit(name).alias("table_name"), "max_id", (F.col("max_id") + 1).alias("next_id")
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_key_report(tables: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -55,7 +50,7 @@ def duplicate_key_report(tables: list[tuple[str, DataFrame]]) -> DataFrame:
             .where(F.col("row_count") >= 2)
         )
         parts.append(per_id.select(F.lit(name).alias("table_name"), "id", "row_count", "distinct_versions"))
-    return _union(parts)
+    return union_all(parts)
 
 
 LABEL_COLUMNS = {S.PLANTS: ("PlantName", "Location"), S.PRODUCTS: ("ProductName", "Category")}
@@ -75,7 +70,7 @@ def dimension_label_conflicts(plants: DataFrame, products: DataFrame) -> DataFra
             .where(F.col("label_versions") >= 2)
         )
         parts.append(conflicts.select(F.lit(name).alias("table_name"), "id", "label_versions"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def table_metrics(tables: list[tuple[str, DataFrame]], run_id: str, run_ts: str | datetime) -> DataFrame:
@@ -103,7 +98,7 @@ def table_metrics(tables: list[tuple[str, DataFrame]], run_id: str, run_ts: str
                 timestamp_lit(run_ts).alias("logged_at"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def workorder_dimension_gaps(clean_workorders: DataFrame, plants: DataFrame, products: DataFrame) -> DataFrame:

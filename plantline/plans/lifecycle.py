@@ -18,6 +18,7 @@ from plantline import schemas as S
 from plantline.functions.calendar import date_lit
 from plantline.operators import profiling, silver
 from plantline.sources.lake import Lake
+from plantline.functions.frames import union_all
 
 MARKS = "ingest_marks"
 MARKS_SCHEMA = T.StructType(
@@ -25,12 +26,6 @@ MARKS_SCHEMA = T.StructType(
 )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
 
 # Incremental ingestion --------------------------------------------------------
 def stored_marks(lake: Lake) -> dict[str, int | None]:
@@ -103,7 +98,7 @@ def bronze_history_ingest(
                 F.lit(name).alias("table_name"), "batch_id", "row_count"
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 # Date-partitioned gold -------------------------------------------------------------
@@ -265,7 +260,7 @@ def retention_report(lake: Lake) -> DataFrame:
                 F.count_if(F.col("t") == 1).alias("archived_rows"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 # Table metrics ------------------------------------------------------------------------

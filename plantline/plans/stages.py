@@ -19,6 +19,7 @@ from plantline import schemas as S
 from plantline.operators import audit, gold, lineage, silver, star
 from plantline.operators.validate import REASON, STATUS, Validation, rule_flag
 from plantline.sources.lake import Lake
+from plantline.functions.frames import union_all
 
 
 def concurrently(*tasks: Callable[[], object]) -> list[object]:
@@ -34,16 +35,10 @@ def concurrently(*tasks: Callable[[], object]) -> list[object]:
         return [f.result() for f in futures]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
 
 def _counts(lake: Lake, names: list[str], label: str = "table_name") -> DataFrame:
     """Row count of each stored table, as one small union of counts."""
-    return _union(
+    return union_all(
         [lake.read(n).agg(F.lit(n).alias(label), F.count(F.lit(1)).alias("row_count")) for n in names]
     )
 
@@ -61,7 +56,7 @@ def bronze_ingest(lake: Lake, sources: dict[str, DataFrame], ingest_ts: str | da
             for name in S.SOURCE_TABLES
         ]
     )
-    return _union(
+    return union_all(
         [
             lake.read(f"bronze_{name}").agg(
                 F.lit(name).alias("source_table"),
@@ -223,7 +218,7 @@ def warehouse_star_build(lake: Lake) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
         )
     )
-    return _union(parts)
+    return union_all(parts)
 
 
 # Daily refresh ------------------------------------------------------------------
@@ -285,7 +280,7 @@ def daily_refresh_run(
         for name in _stage_counts(lake, stage):
             df = lake.spark.table(name) if name == "vw_production_kpi_daily" else lake.read(name)
             counts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-        rows = _union(counts).select(
+        rows = union_all(counts).select(
             F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), "table_name", "row_count"
         )
         lake.replace_partitions(rows, PROGRESS, ["run_id", "stage"])
