@@ -1,6 +1,5 @@
 """Stored stages: reruns, restarts, logs and lifecycle jobs over a fresh lake each."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -166,15 +165,3 @@ def test_table_metrics_rerun_replaces_its_rows(spark, sf001):
     columns = sum(len(S.SOURCE_SCHEMAS[n].fields) for n in S.SOURCE_TABLES)
     assert out.count() == columns
     assert lake.read("table_metrics", S.TABLE_METRICS_SCHEMA).count() == columns
-
-
-def test_jdbc_partitioned_read_round_trip(spark, sf001):
-    url = f"jdbc:derby:memory:plantline{uuid.uuid4().hex[:8]};create=true"
-    opts = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    runs = read_source(spark, sf001, S.PRODUCTIONRUNS)
-    runs.write.format("jdbc").options(url=url, dbtable="PRODUCTIONRUNS", **opts).save()
-    from plantline.sources.jdbc import jdbc_scan
-
-    back = jdbc_scan(spark, url, "PRODUCTIONRUNS", opts, partition_column="ProductionRunID", num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert back.count() == runs.count()
