@@ -463,3 +463,28 @@ def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Record each source table's row count and every column's NULL count for one run."""
     lake = _lake(spark, "table_metrics")
     return lifecycle.record_table_metrics(lake, _raw(spark, folder), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+
+
+# Further checks ------------------------------------------------------------------
+def quarantine_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per table, business date and first-failure reason, to see when faults arrived."""
+    model = _model(spark, folder)
+    return audit.quarantine_daily_counts(
+        {
+            v.table_name: (v.quarantined(DEFAULT_RUN_TS), S.BUSINESS_DATE[name])
+            for name, v in zip(S.OPERATIONAL_TABLES, model.validations())
+        }
+    )
+
+
+def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold totals against the same totals before the label joins; a difference flags repeated labels."""
+    model = _model(spark, folder)
+    return audit.gold_reconciliation(
+        model.daily_output,
+        model.daily_defects,
+        model.clean_inventory,
+        model.gold_production,
+        model.gold_quality,
+        model.gold_inventory,
+    )

@@ -70,3 +70,73 @@ def quarantine_reason_summary(quarantines: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def quarantine_daily_counts(quarantines: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Quarantined rows per table, business date and reason (NULL date a value of its own).
+
+    ``quarantines`` maps a silver table name to its quarantine rows and the
+    name of its business date column.
+    """
+    parts = [
+        q.groupBy(F.col(date_col).alias("date"), "dq_reason")
+        .agg(F.count(F.lit(1)).alias("quarantined_rows"))
+        .select(F.lit(name).alias("table_name"), "date", "dq_reason", "quarantined_rows")
+        for name, (q, date_col) in quarantines.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def gold_reconciliation(
+    daily_output: DataFrame,
+    daily_defects: DataFrame,
+    clean_inventory: DataFrame,
+    gold_production: DataFrame,
+    gold_quality: DataFrame,
+    gold_inventory: DataFrame,
+) -> DataFrame:
+    """Each gold total next to the same total taken before the label joins.
+
+    A difference means repeated or conflicting plant or product rows
+    multiplied gold rows. One aggregate over a stacked frame gives all four
+    measures in one job.
+    """
+    null = F.lit(None).cast("bigint")
+
+    def part(df: DataFrame, measure: str, lineage: str | None, gold_col: str | None) -> DataFrame:
+        return df.select(
+            F.lit(measure).alias("m"),
+            (F.col(lineage).cast("bigint") if lineage else null).alias("l"),
+            (F.col(gold_col).cast("bigint") if gold_col else null).alias("g"),
+        )
+
+    stacked = (
+        part(daily_output, "total_actual_qty", "actual", None)
+        .unionByName(part(daily_output, "total_scrap_qty", "scrap", None))
+        .unionByName(part(daily_defects, "total_defects", "defects", None))
+        .unionByName(part(clean_inventory, "qty_on_hand", "QuantityOnHand", None))
+        .unionByName(part(gold_production, "total_actual_qty", None, "total_actual_qty"))
+        .unionByName(part(gold_production, "total_scrap_qty", None, "total_scrap_qty"))
+        .unionByName(part(gold_quality, "total_defects", None, "total_defects"))
+        .unionByName(part(gold_inventory, "qty_on_hand", None, "qty_on_hand"))
+    )
+    tables = {
+        "total_actual_qty": "gold_production_daily",
+        "total_scrap_qty": "gold_production_daily",
+        "total_defects": "gold_quality_daily",
+        "qty_on_hand": "gold_inventory_snapshot",
+    }
+    table_name = F.create_map(*[x for k, v in tables.items() for x in (F.lit(k), F.lit(v))])[F.col("m")]
+    totals = stacked.groupBy("m").agg(
+        F.coalesce(F.sum("l"), F.lit(0)).alias("lineage_total"), F.coalesce(F.sum("g"), F.lit(0)).alias("gold_total")
+    )
+    return totals.select(
+        table_name.alias("table_name"),
+        F.col("m").alias("measure"),
+        "lineage_total",
+        "gold_total",
+        (F.col("gold_total") - F.col("lineage_total")).alias("difference"),
+    )
