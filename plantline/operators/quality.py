@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.labels import defect_class
 from plantline.functions.measures import ratio_or_null
+from plantline.operators.ranking import rank_with_running_total
 
 
 def defect_rate(daily_defects: DataFrame, daily_output: DataFrame) -> DataFrame:
@@ -36,25 +37,27 @@ def defect_rate(daily_defects: DataFrame, daily_output: DataFrame) -> DataFrame:
 def defect_pareto(daily_defects: DataFrame) -> DataFrame:
     """Per plant, folded defect types ranked by defects with share and cumulative share.
 
-    The cumulative share is the running defect total divided by the plant
-    total, which equals the running sum of shares without rounding drift.
+    Ranks and running totals come from a range-partitioned ranking, so a plant
+    with a huge number of distinct defect texts is spread over many tasks. The
+    cumulative share is the running defect total divided by the plant total,
+    which equals the running sum of shares without rounding drift.
     """
     per_type = (
         daily_defects.where(F.col("PlantID").isNotNull())
         .groupBy("PlantID", defect_class("DefectType").alias("defect_type"))
         .agg(F.sum("defects").alias("total_defects"))
     )
-    ranked = Window.partitionBy("PlantID").orderBy(F.col("total_defects").desc(), F.col("defect_type").asc())
-    running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plant = Window.partitionBy("PlantID")
-    plant_total = F.sum("total_defects").over(plant)
-    return per_type.select(
+    plant_totals = per_type.groupBy("PlantID").agg(F.sum("total_defects").alias("_plant_total"))
+    ranked = rank_with_running_total(
+        per_type, "PlantID", [F.col("total_defects").desc(), F.col("defect_type").asc()], "total_defects"
+    )
+    return ranked.join(plant_totals, "PlantID").select(
         "PlantID",
         "defect_type",
         "total_defects",
-        F.row_number().over(ranked).alias("rank"),
-        ratio_or_null(F.col("total_defects"), plant_total).alias("share"),
-        ratio_or_null(F.sum("total_defects").over(running), plant_total).alias("cum_share"),
+        "rank",
+        ratio_or_null(F.col("total_defects"), F.col("_plant_total")).alias("share"),
+        ratio_or_null(F.col("running_total"), F.col("_plant_total")).alias("cum_share"),
     )
 
 

@@ -59,18 +59,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder of its own, since a machine-local folder is useless on a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
-        )
-    local = tempfile.mkdtemp(prefix="plantline-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return ensure_checkpoint_dir(spark)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder, and return it.
+
+    Uses the context's folder if set, else ``spark.checkpoint.dir``; only a
+    local session with neither gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="plantline-ckpt-")
+    sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def lake_root(spark: SparkSession) -> str:

@@ -53,13 +53,13 @@ def test_output_does_not_depend_on_partitioning(spark, sf001):
     assert outs[0] == outs[1]
 
 
-def test_dense_index_numbers_every_parent_row_once(spark):
-    # Made-up parent keys with repeats.
-    parents = spark.range(1000).select((F.col("id") % 700).alias("k"))
-    indexed, total = G.dense_index(parents, "k", buckets=16)
-    assert total == 1000
-    idx = sorted(r[0] for r in indexed.select("_idx").collect())
-    assert idx == list(range(1000))
+def test_dense_index_numbers_every_parent_key_once(spark):
+    # Made-up parent keys with repeats; key 0 fills a third of the rows.
+    parents = spark.range(3000).select(F.when(F.col("id") < 1000, 0).otherwise(F.col("id") % 700).alias("k"))
+    indexed, total = G.dense_index(parents, "k", keys_per_bucket=50)
+    assert total == 700
+    assert sorted(r[0] for r in indexed.select("_idx").collect()) == list(range(700))
+    assert sorted(r[0] for r in indexed.select("k").collect()) == list(range(700))
 
 
 def test_empty_table_starts_at_the_default(spark):
