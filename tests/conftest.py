@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from plantline.session import LAKE_CONF, build_session  # noqa: E402
+from plantline.session import LAKE_CONF, build_session
 
 
 def data_root() -> Path:

@@ -86,7 +86,7 @@ def test_incremental_ingest_takes_rows_above_the_mark_only(spark):
     base = {n: spark.createDataFrame([], S.SOURCE_SCHEMAS[n]) for n in S.SOURCE_TABLES}
     base[S.WORKORDERS] = spark.createDataFrame([(1, 1, 1, 5, d, d), (2, 1, 1, 5, d, d)], schema)
     lifecycle.incremental_ingest(lake, base, "2026-12-01")
-    # A later extract with one new id (dated in the past) and a repeat of it.
+    # A later extract, made up for the test: one new id (dated in the past) and a repeat of it.
     later = dict(base)
     later[S.WORKORDERS] = spark.createDataFrame(
         [(1, 1, 1, 5, d, d), (2, 1, 1, 5, d, d), (3, 1, 1, 5, date(2025, 1, 1), d), (3, 1, 1, 5, date(2025, 1, 1), d)],
@@ -122,7 +122,10 @@ def test_date_range_rerun_replaces_only_its_dates(spark, sf001):
     )
     lifecycle.replace_dates(lake, changed, "t", lifecycle.date_range("2026-10-02", "2026-10-03"))
     stored = lifecycle.read_by_date(lake, "t")
-    by_day = lambda df, d: df.where(F.col("date") == F.lit(d).cast("date"))
+
+    def by_day(df, d):
+        return df.where(F.col("date") == F.lit(d).cast("date"))
+
     assert by_day(stored, "2026-10-02").count() == 0
     assert {r.total_actual_qty for r in by_day(stored, "2026-10-03").collect()} == {-1}
     untouched = stored.where(~F.col("date").isin("2026-10-02", "2026-10-03") | F.col("date").isNull())
