@@ -9,6 +9,7 @@ stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantline import schemas as S
 from plantline.operators import audit, inventory, monitor, production, profiling, quality, star
@@ -488,3 +489,15 @@ def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         model.gold_quality,
         model.gold_inventory,
     )
+
+
+def dq_trend_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve rule counts per daily batch of each table's business date, with the change from the batch before."""
+    model = _model(spark, folder)
+    parts = [
+        monitor.batch_rule_counts(v.annotated, v.rules, S.BUSINESS_DATE[name]).select(
+            F.lit(v.table_name).alias("table_name"), "run_id", "rule_name", "issue_count"
+        )
+        for name, v in zip(S.OPERATIONAL_TABLES, model.validations())
+    ]
+    return monitor.dq_trend(union_all(parts), series=("table_name", "rule_name"))

@@ -29,11 +29,12 @@ def batch_rule_counts(annotated: DataFrame, rules, batch_column: str) -> DataFra
     return counts.select("run_id", F.inline(rows))
 
 
-def dq_trend(batch_counts: DataFrame) -> DataFrame:
-    """Each rule's count per batch and its change from the previous batch."""
-    prev = Window.partitionBy("rule_name").orderBy("run_id")
+def dq_trend(batch_counts: DataFrame, series: tuple[str, ...] = ("rule_name",)) -> DataFrame:
+    """Each rule's count per batch and its change from the previous batch of the same series."""
+    prev = Window.partitionBy(*series).orderBy("run_id")
     prev_count = F.lag("issue_count").over(prev)
     return batch_counts.select(
+        *[c for c in batch_counts.columns if c not in ("run_id", "rule_name", "issue_count")],
         "run_id",
         "rule_name",
         "issue_count",
