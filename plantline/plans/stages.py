@@ -75,24 +75,26 @@ SILVER_TABLES = [S.silver_name(n) for n in S.OPERATIONAL_TABLES] + [
 QUARANTINE_TABLES = [f"{S.silver_name(n)}_quarantine" for n in S.OPERATIONAL_TABLES]
 
 
-def _store_validation(lake: Lake, v: Validation, run_ts: str | datetime) -> list[tuple[str, str, int]]:
-    """Write clean, quarantine and undecided rows of one annotated pass; return rule counts.
-
-    The annotated pass (rows, rule flags, status, first reason) is computed
-    once and stored partitioned by status, which cuts the lineage: the three
-    outputs then each read one partition and the rule counts read only the
-    flag columns, side by side, without scanning the source or looking its
-    keys up again.
+def _store_annotated(lake: Lake, v: Validation) -> Validation:
+    """Compute the annotated pass (rows, rule flags, status, first reason) once.
+
+    It is stored partitioned by status, which cuts the lineage: the outputs
+    then each read one partition and the rule counts only the flag columns,
+    without scanning the source or looking its keys up again.
     """
     stored_name = f"{v.table_name}_annotated"
     keep = v.columns + [rule_flag(i) for i in range(len(v.rules))] + [REASON, STATUS]
     lake.overwrite(v.annotated.select(*keep), stored_name, partition_by=[STATUS])
-    stored = Validation(v.table_name, v.columns, v.rules, lake.read(stored_name))
+    return Validation(v.table_name, v.columns, v.rules, lake.read(stored_name))
+
+
+def _write_outputs(lake: Lake, stored: Validation, run_ts: str | datetime) -> list[tuple[str, str, int]]:
+    """Write clean, quarantine and undecided rows side by side; return the rule counts."""
     counts, *_ = concurrently(
         lambda: stored.rule_counts().collect(),
-        lambda: lake.overwrite(stored.clean(), v.table_name),
-        lambda: lake.overwrite(stored.quarantined(run_ts), f"{v.table_name}_quarantine"),
-        lambda: lake.overwrite(stored.undecided(), f"{v.table_name}_undecided"),
+        lambda: lake.overwrite(stored.clean(), stored.table_name),
+        lambda: lake.overwrite(stored.quarantined(run_ts), f"{stored.table_name}_quarantine"),
+        lambda: lake.overwrite(stored.undecided(), f"{stored.table_name}_undecided"),
     )
     return [(r.table_name, r.rule_name, int(r.issue_count)) for r in counts]
 
@@ -100,21 +102,26 @@ def _store_validation(lake: Lake, v: Validation, run_ts: str | datetime) -> list
 def silver_validation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> DataFrame:
     """Validate the bronze tables, store silver, quarantine and undecided rows, log the rules.
 
-    Runs are checked against the stored clean work orders and inspections
-    against the stored clean runs. The log is partitioned by run id: a new
-    run adds 12 rows, a rerun of the same id replaces its 12 rows.
+    Runs are checked against the clean work orders and inspections against
+    the clean runs, both read from the stored annotated pass of the level
+    above; each level's outputs are written while the next level is checked.
+    The log is partitioned by run id: a new run adds 12 rows, a rerun of the
+    same id replaces its 12 rows.
     """
     spark = lake.spark
     bronze = {n: lake.read(f"bronze_{n}") for n in S.SOURCE_TABLES}
 
     def chain() -> list:
-        out = _store_validation(lake, silver.validate_workorders(bronze[S.WORKORDERS]), run_ts)
-        runs = silver.validate_productionruns(bronze[S.PRODUCTIONRUNS], lake.read(S.silver_name(S.WORKORDERS)))
-        out += _store_validation(lake, runs, run_ts)
-        insp = silver.validate_qualityinspections(
-            bronze[S.QUALITYINSPECTIONS], lake.read(S.silver_name(S.PRODUCTIONRUNS))
+        orders = _store_annotated(lake, silver.validate_workorders(bronze[S.WORKORDERS]))
+        runs_check = silver.validate_productionruns(bronze[S.PRODUCTIONRUNS], orders.clean())
+        order_counts, runs = concurrently(
+            lambda: _write_outputs(lake, orders, run_ts), lambda: _store_annotated(lake, runs_check)
+        )
+        insp_check = silver.validate_qualityinspections(bronze[S.QUALITYINSPECTIONS], runs.clean())
+        run_counts, insp = concurrently(
+            lambda: _write_outputs(lake, runs, run_ts), lambda: _store_annotated(lake, insp_check)
         )
-        return out + _store_validation(lake, insp, run_ts)
+        return order_counts + run_counts + _write_outputs(lake, insp, run_ts)
 
     def stock() -> list:
         concurrently(
@@ -126,11 +133,10 @@ def silver_validation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> Da
         inv = silver.validate_inventory(
             bronze[S.INVENTORY], lake.read(S.silver_name(S.PLANTS)), lake.read(S.silver_name(S.PRODUCTS))
         )
-        return _store_validation(lake, inv, run_ts)
+        return _write_outputs(lake, _store_annotated(lake, inv), run_ts)
 
     chained, stocked = concurrently(chain, stock)
-    counts = chained + stocked
-    rule_counts = spark.createDataFrame(counts, "table_name string, rule_name string, issue_count bigint")
+    rule_counts = spark.createDataFrame(chained + stocked, "table_name string, rule_name string, issue_count bigint")
     lake.replace_partitions(audit.dq_log_rows(rule_counts, run_id, run_ts), "dq_issues_log", ["run_id"])
     return read_dq_log(lake).where(F.col("run_id") == run_id)
 
