@@ -168,3 +168,29 @@ def test_table_metrics_rerun_replaces_its_rows(spark, sf001):
     columns = sum(len(S.SOURCE_SCHEMAS[n].fields) for n in S.SOURCE_TABLES)
     assert out.count() == columns
     assert lake.read("table_metrics", S.TABLE_METRICS_SCHEMA).count() == columns
+
+
+def test_refresh_replaces_only_dates_touched_by_new_runs(spark, sf001):
+    model = FactoryModel.from_folder(spark, sf001)
+    runs = model.sources.productionruns
+    top = runs.agg(F.max("ProductionRunID")).first()[0]
+    mark = top - 200
+    frames = {n: model.sources.table(n) for n in S.SOURCE_TABLES}
+    frames[S.PRODUCTIONRUNS] = runs.where(F.col("ProductionRunID") <= mark)
+    from plantline.sources.tables import sources_from_frames
+
+    earlier = FactoryModel(sources_from_frames(frames))
+    lake = lake_for(spark, "late-rows")
+    lifecycle.write_by_date(lake, earlier.gold_production, "t")
+    out = lifecycle.refresh_touched_dates(lake, model.gold_production, runs, mark, "t")
+    touched = lifecycle.touched_dates(runs, mark)
+    assert touched
+    expected = model.gold_production.where(F.date_format("date", "yyyy-MM-dd").isin(touched))
+    assert rows(out) == rows(expected)
+    # Dates no new run touches keep the earlier totals.
+    stored = lifecycle.read_by_date(lake, "t")
+    untouched = stored.where(~F.date_format("date", "yyyy-MM-dd").isin(touched) | F.col("date").isNull())
+    earlier_untouched = earlier.gold_production.where(
+        ~F.date_format("date", "yyyy-MM-dd").isin(touched) | F.col("date").isNull()
+    )
+    assert rows(untouched) == rows(earlier_untouched)
