@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,9 +97,8 @@ def lake_root(spark: SparkSession) -> str:
 
 
 def fresh_workspace(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the lake root for one self-contained run."""
-    root = lake_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder name under the lake root for one self-contained run.
+
+    Nothing is created here; Spark's writers create folders as they write.
+    """
+    return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
