@@ -84,8 +84,8 @@ def _store_annotated(lake: Lake, v: Validation) -> Validation:
     """
     stored_name = f"{v.table_name}_annotated"
     keep = v.columns + [rule_flag(i) for i in range(len(v.rules))] + [REASON, STATUS]
-    lake.overwrite(v.annotated.select(*keep), stored_name, partition_by=[STATUS])
-    return Validation(v.table_name, v.columns, v.rules, lake.read(stored_name))
+    stored = lake.overwrite(v.annotated.select(*keep), stored_name, partition_by=[STATUS])
+    return Validation(v.table_name, v.columns, v.rules, stored)
 
 
 def _write_outputs(lake: Lake, stored: Validation, run_ts: str | datetime) -> list[tuple[str, str, int]]:

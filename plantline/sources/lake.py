@@ -54,7 +54,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Write ``df`` into a partitioned table, replacing only the partitions it holds.

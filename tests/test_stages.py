@@ -194,3 +194,14 @@ def test_refresh_replaces_only_dates_touched_by_new_runs(spark, sf001):
         ~F.date_format("date", "yyyy-MM-dd").isin(touched) | F.col("date").isNull()
     )
     assert rows(untouched) == rows(earlier_untouched)
+
+
+def test_empty_sources_run_through_every_stage(spark):
+    empty = {n: spark.createDataFrame([], S.SOURCE_SCHEMAS[n]) for n in S.SOURCE_TABLES}
+    lake = lake_for(spark, "empty")
+    out = stages.daily_refresh_run(lake, empty, "run-0001", "2026-12-01 00:00:00")
+    assert out.count() == 28
+    assert {r.row_count for r in out.collect()} == {0}
+    log = stages.read_dq_log(lake).collect()
+    assert len(log) == 12 and {r.issue_count for r in log} == {0}
+    assert [tuple(r)[1:4] for r in stages.read_run_summary(lake).collect()] == [(0, 0, 0)]
