@@ -205,3 +205,21 @@ def test_empty_sources_run_through_every_stage(spark):
     log = stages.read_dq_log(lake).collect()
     assert len(log) == 12 and {r.issue_count for r in log} == {0}
     assert [tuple(r)[1:4] for r in stages.read_run_summary(lake).collect()] == [(0, 0, 0)]
+
+
+def test_failed_stage_halts_later_stages_and_rerun_completes(spark, sf001):
+    import pytest
+
+    good = raw(spark, sf001)
+    broken = dict(good)
+    # A source made up for the test whose rows fail when the bronze stage reads them.
+    broken[S.INVENTORY] = good[S.INVENTORY].withColumn("QuantityOnHand", F.raise_error(F.lit("source unavailable")))
+    lake = lake_for(spark, "halt")
+    with pytest.raises(Exception):
+        stages.daily_refresh_run(lake, broken, "run-0001", "2026-12-01 00:00:00")
+    progress = lake.read_or_empty(stages.PROGRESS, stages.PROGRESS_SCHEMA)
+    assert progress.count() == 0
+    assert stages.read_dq_log(lake).count() == 0
+    out = stages.daily_refresh_run(lake, good, "run-0001", "2026-12-01 00:00:00")
+    assert out.count() == 28
+    assert stages.read_dq_log(lake).count() == 12
