@@ -501,3 +501,11 @@ def dq_trend_all_tables(spark: SparkSession, folder: str) -> DataFrame:
         for name, v in zip(S.OPERATIONAL_TABLES, model.validations())
     ]
     return monitor.dq_trend(union_all(parts), series=("table_name", "rule_name"))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per operational table and business date, and how many arrived after rows dated a week or more later."""
+    sources = _sources(spark, folder)
+    return profiling.late_arrival_report(
+        [(name, sources.table(name), S.BUSINESS_DATE[name]) for name in S.OPERATIONAL_TABLES]
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline import schemas as S
@@ -114,3 +114,38 @@ def workorder_dimension_gaps(clean_workorders: DataFrame, plants: DataFrame, pro
     return joined.where(~plant_known | ~product_known).select(
         "WorkOrderID", "PlantID", "ProductID", plant_known.alias("plant_known"), product_known.alias("product_known")
     )
+
+
+def late_arrival_report(tables: list[tuple[str, DataFrame, str]], days: int = 7) -> DataFrame:
+    """Rows per table and business date, and how many arrived late.
+
+    Ids rise with arrival, so a row whose id is above the largest id of every
+    row dated ``days`` or more days later arrived after those rows. ``tables``
+    holds (name, frame, business date column). The largest later id comes from
+    a running maximum over one row per date, joined back by date; rows with a
+    NULL date or id are left out.
+    """
+    parts = []
+    for name, df, date_col in tables:
+        id_col = S.ID_COLUMN[name]
+        rows = df.where(F.col(date_col).isNotNull() & F.col(id_col).isNotNull()).select(
+            F.col(date_col).alias("date"), F.col(id_col).alias("_id")
+        )
+        per_day = rows.groupBy("date").agg(F.max("_id").alias("_day_max"), F.count(F.lit(1)).alias("rows"))
+        later = Window.orderBy(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -days)
+        bounds = per_day.select("date", "rows", F.max("_day_max").over(later).alias("_later_max"))
+        late = (
+            rows.join(bounds.select("date", "_later_max"), "date")
+            .where(F.col("_id") > F.col("_later_max"))
+            .groupBy("date")
+            .agg(F.count(F.lit(1)).alias("late_rows"))
+        )
+        parts.append(
+            bounds.join(late, "date", "left").select(
+                F.lit(name).alias("table_name"),
+                "date",
+                "rows",
+                F.coalesce(F.col("late_rows"), F.lit(0)).alias("late_rows"),
+            )
+        )
+    return union_all(parts)
