@@ -203,3 +203,26 @@ def test_empty_sources_give_twelve_zero_counts(spark):
 def test_defect_class_folds_case_and_edge_space_only(spark, raw, folded):
     df = spark.createDataFrame([(raw,)], "t string")
     assert df.select(defect_class(F.col("t"))).first()[0] == folded
+
+
+def test_reconciliation_is_zero_with_unique_labels_and_shows_repeats(spark):
+    from plantline.operators.audit import gold_reconciliation
+
+    def differences(plants):
+        m = model(
+            spark,
+            plants=plants,
+            products=PRODUCT,
+            workorders=[(1, 10, 1, 5, D, D)],
+            productionruns=[(100, 1, 40, 2, D)],
+            qualityinspections=[(500, 100, "Burr", 3, D)],
+            inventory=[(1, 10, 1, 9, D)],
+        )
+        out = gold_reconciliation(
+            m.daily_output, m.daily_defects, m.clean_inventory, m.gold_production, m.gold_quality, m.gold_inventory
+        )
+        return {r.measure: r.difference for r in out.collect()}
+
+    assert set(differences(PLANT).values()) == {0}
+    doubled = differences(PLANT + PLANT)
+    assert doubled == {"total_actual_qty": 40, "total_scrap_qty": 2, "total_defects": 3, "qty_on_hand": 9}
