@@ -18,6 +18,8 @@ from pathlib import Path
 if __package__ in (None, ""):
     sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from pyspark.sql import SparkSession
+
 from plantline import jobs
 from plantline.session import build_session
 
@@ -38,13 +40,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"plantline-{args.job}", shuffle_partitions=args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
