@@ -75,6 +75,17 @@ def incremental_ingest(
 
 
 # Bronze history ----------------------------------------------------------------
+def newest_batch(history: DataFrame) -> DataFrame:
+    """The rows of the greatest ``batch_id`` of a history table."""
+    newest = history.agg(F.max("batch_id").alias("_newest"))
+    return history.join(newest, history["batch_id"] == newest["_newest"], "left_semi")
+
+
+def read_current_bronze(lake: Lake, name: str) -> DataFrame:
+    """The newest batch of a source's bronze history, without the batch column."""
+    return newest_batch(lake.read(f"bronze_history_{name}")).drop("batch_id")
+
+
 def bronze_history_ingest(
     lake: Lake, sources: dict[str, DataFrame], batch_id: str, ingest_ts: str | datetime
 ) -> DataFrame:
@@ -90,9 +101,7 @@ def bronze_history_ingest(
         batch = silver.stamp_ingestion(sources[name], ingest_ts).withColumn("batch_id", F.lit(batch_id))
         lake.replace_partitions(batch, history, ["batch_id"])
         stored = lake.read(history)
-        newest = stored.agg(F.max("batch_id").alias("newest"))
-        current = stored.join(newest, stored["batch_id"] == newest["newest"], "left_semi")
-        lake.replace_view(current, f"bronze_{name}_current")
+        lake.replace_view(newest_batch(stored), f"bronze_{name}_current")
         parts.append(
             stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "batch_id", "row_count"

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from plantline import schemas as S
 from plantline.operators import audit, gold, lineage, silver, star
 from plantline.operators.validate import REASON, STATUS, Validation, rule_flag
+from plantline.plans.lifecycle import read_current_bronze
 from plantline.sources.lake import Lake
 from plantline.functions.frames import union_all
 
@@ -99,17 +100,23 @@ def _write_outputs(lake: Lake, stored: Validation, run_ts: str | datetime) -> li
     return [(r.table_name, r.rule_name, int(r.issue_count)) for r in counts]
 
 
-def silver_validation_run(lake: Lake, run_id: str, run_ts: str | datetime) -> DataFrame:
+def silver_validation_run(
+    lake: Lake, run_id: str, run_ts: str | datetime, from_history: bool = False
+) -> DataFrame:
     """Validate the bronze tables, store silver, quarantine and undecided rows, log the rules.
 
     Runs are checked against the clean work orders and inspections against
     the clean runs, both read from the stored annotated pass of the level
     above; each level's outputs are written while the next level is checked.
     The log is partitioned by run id: a new run adds 12 rows, a rerun of the
-    same id replaces its 12 rows.
+    same id replaces its 12 rows. With ``from_history`` the stage reads the
+    newest batch of each bronze history table instead of the bronze tables.
     """
     spark = lake.spark
-    bronze = {n: lake.read(f"bronze_{n}") for n in S.SOURCE_TABLES}
+    if from_history:
+        bronze = {n: read_current_bronze(lake, n) for n in S.SOURCE_TABLES}
+    else:
+        bronze = {n: lake.read(f"bronze_{n}") for n in S.SOURCE_TABLES}
 
     def chain() -> list:
         orders = _store_annotated(lake, silver.validate_workorders(bronze[S.WORKORDERS]))

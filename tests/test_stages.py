@@ -223,3 +223,19 @@ def test_failed_stage_halts_later_stages_and_rerun_completes(spark, sf001):
     out = stages.daily_refresh_run(lake, good, "run-0001", "2026-12-01 00:00:00")
     assert out.count() == 28
     assert stages.read_dq_log(lake).count() == 12
+
+
+def test_silver_reads_the_newest_history_batch(spark, sf001):
+    sources = raw(spark, sf001)
+    lake = lake_for(spark, "history-silver")
+    # An older batch made up for the test: the work orders without their last 100 ids.
+    older = dict(sources)
+    top = sources[S.WORKORDERS].agg(F.max("WorkOrderID")).first()[0]
+    older[S.WORKORDERS] = sources[S.WORKORDERS].where(F.col("WorkOrderID") <= top - 100)
+    lifecycle.bronze_history_ingest(lake, older, "2026-11-30", "2026-11-30 00:00:00")
+    lifecycle.bronze_history_ingest(lake, sources, "2026-12-01", "2026-12-01 00:00:00")
+    from_history = rows(stages.silver_validation_run(lake, "run-h", "2026-12-01 00:00:00", from_history=True))
+    plain = lake_for(spark, "plain-silver")
+    stages.bronze_ingest(plain, sources, "2026-12-01 00:00:00")
+    direct = rows(stages.silver_validation_run(plain, "run-h", "2026-12-01 00:00:00"))
+    assert from_history == direct
