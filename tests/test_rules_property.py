@@ -79,3 +79,46 @@ def test_spark_matches_a_plain_reading_of_the_rules(spark, wo, rn, qi, iv):
             index = reasons.index(r.dq_reason) if r.dq_reason is not None else None
             got[(tag, tuple(r[c] for c in cols), r.status, index)] += 1
     assert got == brute_force(wo, rn, qi, iv)
+
+
+plant_rows = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["A", "B", None]), st.just("L")), max_size=5)
+product_rows = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["P", "Q"]), st.sampled_from(["C", "c ", None])), max_size=5)
+
+
+def brute_gold(wo, rn, plants, products):
+    clean_wo = [r for r in wo if classify([r[3] is None, None if r[3] is None else r[3] <= 0, lt(r[5], r[4])])[0] == "clean"]
+    clean_ids = {r[0] for r in clean_wo}
+    clean_runs = [
+        r for r in rn
+        if classify([lt(r[2], 0), lt(r[3], 0), r[1] is None or r[1] not in clean_ids])[0] == "clean"
+    ]
+    sums = Counter()
+    scraps = Counter()
+    for run in clean_runs:
+        for order in clean_wo:
+            if order[0] != run[1]:
+                continue
+            plant_labels = [p[1] for p in plants if order[2] is not None and p[0] == order[2]] or [None]
+            product_labels = [(p[1], p[2]) for p in products if order[1] is not None and p[0] == order[1]] or [(None, None)]
+            for pname in plant_labels:
+                for prod_name, cat in product_labels:
+                    key = (run[4], order[2], pname, order[1], prod_name, cat)
+                    sums[key] += run[2]
+                    scraps[key] += run[3]
+    return {k: (sums[k], scraps[k]) for k in sums}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(wo=workorders, rn=runs, plants=plant_rows, products=product_rows)
+def test_gold_production_matches_pairwise_sums(spark, wo, rn, plants, products):
+    data = {
+        S.PLANTS: plants, S.PRODUCTS: products, S.SUPPLIERS: [],
+        S.WORKORDERS: wo, S.PRODUCTIONRUNS: rn, S.QUALITYINSPECTIONS: [], S.INVENTORY: [],
+    }
+    frames = {n: spark.createDataFrame(data[n], S.SOURCE_SCHEMAS[n]) for n in S.SOURCE_TABLES}
+    model = FactoryModel(sources_from_frames(frames))
+    got = {
+        (r.date, r.PlantID, r.PlantName, r.ProductID, r.ProductName, r.Category): (r.total_actual_qty, r.total_scrap_qty)
+        for r in model.gold_production.collect()
+    }
+    assert got == brute_gold(wo, rn, plants, products)
