@@ -122,3 +122,46 @@ def test_gold_production_matches_pairwise_sums(spark, wo, rn, plants, products):
         for r in model.gold_production.collect()
     }
     assert got == brute_gold(wo, rn, plants, products)
+
+
+def brute_quality(wo, rn, qi, plants, products):
+    clean_wo = [r for r in wo if classify([r[3] is None, None if r[3] is None else r[3] <= 0, lt(r[5], r[4])])[0] == "clean"]
+    clean_ids = {r[0] for r in clean_wo}
+    clean_runs = [
+        r for r in rn
+        if classify([lt(r[2], 0), lt(r[3], 0), r[1] is None or r[1] not in clean_ids])[0] == "clean"
+    ]
+    run_ids = {r[0] for r in clean_runs}
+    clean_insp = [
+        q for q in qi if classify([q[3] is None, lt(q[3], 0), q[1] is None or q[1] not in run_ids])[0] == "clean"
+    ]
+    sums = Counter()
+    for q in clean_insp:
+        for run in clean_runs:
+            if run[0] != q[1]:
+                continue
+            for order in clean_wo:
+                if order[0] != run[1]:
+                    continue
+                plant_labels = [p[1] for p in plants if order[2] is not None and p[0] == order[2]] or [None]
+                product_labels = [p[1] for p in products if order[1] is not None and p[0] == order[1]] or [None]
+                for pname in plant_labels:
+                    for prod_name in product_labels:
+                        sums[(q[4], order[2], pname, order[1], prod_name, q[2])] += q[3]
+    return dict(sums)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(wo=workorders, rn=runs, qi=inspections, plants=plant_rows, products=product_rows)
+def test_gold_quality_matches_triple_sums(spark, wo, rn, qi, plants, products):
+    data = {
+        S.PLANTS: plants, S.PRODUCTS: products, S.SUPPLIERS: [],
+        S.WORKORDERS: wo, S.PRODUCTIONRUNS: rn, S.QUALITYINSPECTIONS: qi, S.INVENTORY: [],
+    }
+    frames = {n: spark.createDataFrame(data[n], S.SOURCE_SCHEMAS[n]) for n in S.SOURCE_TABLES}
+    model = FactoryModel(sources_from_frames(frames))
+    got = {
+        (r.date, r.PlantID, r.PlantName, r.ProductID, r.ProductName, r.DefectType): r.total_defects
+        for r in model.gold_quality.collect()
+    }
+    assert got == brute_quality(wo, rn, qi, plants, products)
