@@ -168,21 +168,27 @@ def work_order_fulfilment(clean_workorders: DataFrame, clean_runs: DataFrame) ->
 
 
 def runs_outside_plan_window(clean_runs: DataFrame, clean_workorders: DataFrame) -> DataFrame:
-    """Clean runs dated before their work order's start or after its end."""
+    """Clean runs dated before their work order's start or after its end.
+
+    Whether a run is outside depends only on (work order, run date), so the
+    window check runs on the distinct pairs (a busy work order is one row per
+    day there) and the runs are matched back on both keys, which spreads a
+    busy work order over its days instead of one task.
+    """
     runs = clean_runs.where(F.col("RunDate").isNotNull()).select("ProductionRunID", "WorkOrderID", "RunDate")
     orders = clean_workorders.select("WorkOrderID", "PlannedStartDate", "PlannedEndDate").distinct()
     run_date, start, end = F.col("RunDate"), F.col("PlannedStartDate"), F.col("PlannedEndDate")
-    outside = runs.join(orders, "WorkOrderID", "inner").where((run_date < start) | (run_date > end))
     days = F.when(run_date < start, F.datediff(start, run_date)).otherwise(F.datediff(run_date, end))
+    outside_days = (
+        runs.select("WorkOrderID", "RunDate")
+        .distinct()
+        .join(orders, "WorkOrderID", "inner")
+        .where((run_date < start) | (run_date > end))
+        .select("WorkOrderID", "RunDate", "PlannedStartDate", "PlannedEndDate", days.cast("int").alias("days_outside"))
+    )
     return (
-        outside.select(
-            "ProductionRunID",
-            "WorkOrderID",
-            "RunDate",
-            "PlannedStartDate",
-            "PlannedEndDate",
-            days.cast("int").alias("days_outside"),
-        )
+        runs.join(outside_days, ["WorkOrderID", "RunDate"], "inner")
+        .select("ProductionRunID", "WorkOrderID", "RunDate", "PlannedStartDate", "PlannedEndDate", "days_outside")
         .distinct()
     )
 
