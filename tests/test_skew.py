@@ -57,11 +57,15 @@ def test_key_check_splits_the_hot_key(spark):
     assert "skewed" in plan
 
 
-def test_lineage_join_splits_the_hot_key(spark):
+def test_lineage_join_spreads_the_hot_key_over_its_days(spark):
     runs, orders = skewed_frames(spark)
-    pairs = run_work_order_lineage(runs, orders).groupBy("PlantID").agg(F.sum("ProductionRunID"))
-    plan = with_small_partitions(spark, lambda: final_plan(spark, pairs))
-    assert "skewed" in plan
+    pairs = run_work_order_lineage(runs, orders)
+    plan = with_small_partitions(spark, lambda: final_plan(spark, pairs.groupBy("PlantID").agg(F.sum("ProductionRunID"))))
+    join_lines = [line for line in plan.splitlines() if "Join" in line and "WorkOrderID" in line]
+    assert any("RunDate" in line for line in join_lines)
+    hot = pairs.where(F.col("WorkOrderID") == HOT)
+    assert hot.count() == RUNS // 3
+    assert hot.select("RunDate").distinct().count() == 10
 
 
 def test_daily_output_meets_orders_as_one_row_per_day(spark):
