@@ -63,17 +63,18 @@ def run_work_order_lineage(runs: DataFrame, workorders: DataFrame) -> DataFrame:
 
 
 def inspection_lineage(inspections: DataFrame, runs: DataFrame, workorders: DataFrame) -> DataFrame:
-    """One row per triple of inspection, run and work order rows with matching ids."""
+    """One row per triple of inspection, run and work order rows with matching ids.
+
+    Inspections meet the run lineage on the run id, which no run dominates;
+    the run lineage itself spreads a busy work order over its days.
+    """
     insp = inspections.select(
         "InspectionID", "ProductionRunID", "InspectionDate", "DefectType", "DefectCount"
     )
-    run_keys = runs.select("ProductionRunID", "WorkOrderID", "RunDate")
-    orders = workorders.select("WorkOrderID", "PlantID", "ProductID")
-    return (
-        insp.join(run_keys, "ProductionRunID", "inner")
-        .join(orders, "WorkOrderID", "inner")
-        .select(*INSPECTION_LINEAGE_COLUMNS)
+    runs_with_orders = run_work_order_lineage(runs, workorders).select(
+        "ProductionRunID", "WorkOrderID", "PlantID", "ProductID", "RunDate"
     )
+    return insp.join(runs_with_orders, "ProductionRunID", "inner").select(*INSPECTION_LINEAGE_COLUMNS)
 
 
 def daily_work_order_output(runs: DataFrame, workorders: DataFrame) -> DataFrame:
