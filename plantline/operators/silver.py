@@ -100,9 +100,15 @@ def validate_workorders(bronze: DataFrame) -> Validation:
 
 
 def validate_productionruns(bronze: DataFrame, clean_workorders: DataFrame) -> Validation:
-    """Rules 4-6; rule 6 looks the run's work order up among clean work orders."""
+    """Rules 4-6; rule 6 looks the run's work order up among clean work orders.
+
+    The lookup is spread over run dates, since one work order may carry a
+    large share of all runs.
+    """
     df = conform_bronze(bronze, S.PRODUCTIONRUNS)
-    df = flag_missing_key(df, "WorkOrderID", clean_workorders, "WorkOrderID", "_missing_workorder")
+    df = flag_missing_key(
+        df, "WorkOrderID", clean_workorders, "WorkOrderID", "_missing_workorder", spread="RunDate"
+    )
     return validate(
         df, S.silver_name(S.PRODUCTIONRUNS), silver_columns(S.PRODUCTIONRUNS), rules_for(S.PRODUCTIONRUNS)
     )
