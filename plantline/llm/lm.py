@@ -2,7 +2,7 @@
 
 Counts grow with the corpus and fit no single machine, while texts need the
 counts of nearly all their word pairs. So texts are encoded into chunks of about
-a million tokens, and every chunk exchanges its different words and pairs with
+250,000 tokens, and every chunk exchanges its different words and pairs with
 the tasks that add up the counts: sorted 64-bit hashes go out by range, totals
 come back in the same order. Both travel as packed arrays, a few bytes a pair.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from plantline.llm.frames import stored
 
 #: Tokens encoded together, and keys counted together by one task.
-CHUNK_TOKENS = 1_000_000
-RANGE_KEYS = 2_000_000
+CHUNK_TOKENS = 250_000
+RANGE_KEYS = 1_000_000
 
 #: Hash of the end token, which also stands before the first word of a text.
 END = np.uint64(xxhash.xxh64_intdigest(b"") & ~1)
@@ -41,6 +41,12 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows, converted one at a time since each holds a whole chunk."""
+    for number in range(batch.num_rows):
+        yield batch.slice(number, 1).to_pylist()[0]
+
+
 def _encode(docs: DataFrame) -> DataFrame:
     """Chunks of texts as word numbers: one row with the chunk's texts and different words."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -102,7 +108,7 @@ def _asked(chunks: DataFrame, ranges: int) -> DataFrame:
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 keys = np.concatenate(_keys(row["words"], row["tokens"]))
                 training = np.tile(np.repeat(np.array(row["trains"], bool), unpack(row["lengths"]).astype(int)), 2)
                 keys, place = np.unique(keys, return_inverse=True)
@@ -191,7 +197,7 @@ def _held_out_counts(counted: DataFrame, training: int, words: int) -> DataFrame
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 text, single, pair, before = _contexts(row)
                 own = np.array(row["trains"], bool)[text]
                 single, pair, before = single[own], pair[own] - 1, before[own] - 1
@@ -247,7 +253,7 @@ def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, row in enumerate(batch.to_pylist()):
+            for number, row in enumerate(_rows(batch)):
                 text, single, pair, before = _contexts(row)
                 n = len(row["trains"])
                 base = (single + 1) / (training + words + 1)
