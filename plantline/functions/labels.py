@@ -15,18 +15,17 @@ def cut_label(column: Column | str, width: int = LABEL_WIDTH) -> Column:
     return F.substring(column, 1, width)
 
 
-# Characters stripped from both ends of a defect type: ASCII white space and
-# the no-break space.
-EDGE_SPACE = " \t\n\r\u000b\u000c\u00a0"
+# Unicode white space at either end of a text; zero-width spaces are none.
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def defect_class(column: Column | str) -> Column:
     """Defect type folded for reporting.
 
-    Edge white space (no-break space included) is removed and the text
+    Edge white space (any in Unicode) is removed and the text
     lower-cased; NULL or empty becomes 'unknown'. Accents and zero-width
     spaces inside are kept, so those variants stay apart.
     """
     column = F.col(column) if isinstance(column, str) else column
-    trimmed = F.lower(F.btrim(column, F.lit(EDGE_SPACE)))
+    trimmed = F.lower(F.regexp_replace(column, EDGE_SPACE, ""))
     return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(trimmed)

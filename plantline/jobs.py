@@ -23,7 +23,7 @@ from plantline.plans.model import (
     SECOND_RUN_TS,
     FactoryModel,
 )
-from plantline.session import apply_job_conf, fresh_workspace
+from plantline.session import LAKE_CONF, apply_job_conf, fresh_workspace
 from plantline.sources.lake import Lake
 from plantline.sources.tables import load_sources, read_source
 
@@ -401,7 +401,10 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return _lake(spark, name).overwrite(df, name)
+    """Replace the table in the configured lake; without one, write it to a fresh folder."""
+    configured = spark.conf.get(LAKE_CONF, None)
+    lake = Lake(spark, configured) if configured else _lake(spark, name)
+    return lake.overwrite(df, name)
 
 
 def dim_plant(spark: SparkSession, folder: str) -> DataFrame:

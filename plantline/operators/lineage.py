@@ -36,37 +36,17 @@ INSPECTION_LINEAGE_COLUMNS = [
 def run_work_order_lineage(runs: DataFrame, workorders: DataFrame) -> DataFrame:
     """One row per pair of a run row and a clean work-order row with equal id.
 
-    A work order repeated in the clean table pairs each time. The work-order
-    columns depend only on the work order, so they are first attached to the
-    distinct (work order, run date) pairs and the runs are then matched on
-    both keys (a NULL date matches a NULL date): a work order with a huge
-    number of runs is spread over its days rather than sent to one task.
+    A work order repeated in the clean table pairs each time. Adaptive skew
+    splitting divides the runs of a very busy work order among tasks.
     """
     orders = workorders.select("WorkOrderID", "PlantID", "ProductID")
-    pairs = runs.select("ProductionRunID", "WorkOrderID", "RunDate", "ActualQuantity", "ScrapQuantity")
-    days = pairs.select("WorkOrderID", "RunDate").distinct().join(orders, "WorkOrderID", "inner").alias("d")
-    p = pairs.alias("p")
-    joined = p.join(
-        days,
-        (F.col("p.WorkOrderID") == F.col("d.WorkOrderID")) & F.col("p.RunDate").eqNullSafe(F.col("d.RunDate")),
-        "inner",
-    )
-    return joined.select(
-        F.col("p.ProductionRunID").alias("ProductionRunID"),
-        F.col("p.WorkOrderID").alias("WorkOrderID"),
-        F.col("d.PlantID").alias("PlantID"),
-        F.col("d.ProductID").alias("ProductID"),
-        F.col("p.RunDate").alias("RunDate"),
-        F.col("p.ActualQuantity").alias("ActualQuantity"),
-        F.col("p.ScrapQuantity").alias("ScrapQuantity"),
-    )
+    return runs.join(orders, "WorkOrderID", "inner").select(*RUN_LINEAGE_COLUMNS)
 
 
 def inspection_lineage(inspections: DataFrame, runs: DataFrame, workorders: DataFrame) -> DataFrame:
     """One row per triple of inspection, run and work order rows with matching ids.
 
-    Inspections meet the run lineage on the run id, which no run dominates;
-    the run lineage itself spreads a busy work order over its days.
+    Inspections meet the run lineage on the run id, which no run dominates.
     """
     insp = inspections.select(
         "InspectionID", "ProductionRunID", "InspectionDate", "DefectType", "DefectCount"

@@ -127,19 +127,19 @@ def category_production_rollup(daily_output: DataFrame, products: DataFrame) ->
         .agg(F.sum("actual").alias("actual"), F.sum("scrap").alias("scrap"))
     )
     labelled = per_product.join(products.select("ProductID", "Category"), "ProductID", "left")
-    rolled = labelled.rollup("Category", "month").agg(
-        F.sum("actual").alias("total_actual_qty"),
-        F.sum("scrap").alias("total_scrap_qty"),
-        F.grouping_id().alias("_level"),
-    )
-    level = (
-        F.when(F.col("_level") == 0, "category_month")
-        .when(F.col("_level") == 1, "category")
-        .otherwise("total")
-    )
-    return rolled.select(
-        level.alias("level"), "Category", "month", "total_actual_qty", "total_scrap_qty"
+    totals = [F.sum("actual").alias("total_actual_qty"), F.sum("scrap").alias("total_scrap_qty")]
+    rolled = labelled.rollup("Category", "month").agg(*totals, F.grouping_id().alias("_level"))
+    level = F.when(F.col("_level") == 0, "category_month").otherwise("category")
+    columns = ["Category", "month", "total_actual_qty", "total_scrap_qty"]
+    parts = rolled.where(F.col("_level") < 3).select(level.alias("level"), *columns)
+    # A roll-up of no rows has no total; an aggregate without keys has one.
+    total = labelled.agg(*totals).select(
+        F.lit("total").alias("level"),
+        F.lit(None).cast("string").alias("Category"),
+        F.lit(None).cast("date").alias("month"),
+        *columns[2:],
     )
+    return parts.unionByName(total)
 
 
 def work_order_fulfilment(clean_workorders: DataFrame, clean_runs: DataFrame) -> DataFrame:
@@ -168,27 +168,22 @@ def work_order_fulfilment(clean_workorders: DataFrame, clean_runs: DataFrame) ->
 
 
 def runs_outside_plan_window(clean_runs: DataFrame, clean_workorders: DataFrame) -> DataFrame:
-    """Clean runs dated before their work order's start or after its end.
-
-    Whether a run is outside depends only on (work order, run date), so the
-    window check runs on the distinct pairs (a busy work order is one row per
-    day there) and the runs are matched back on both keys, which spreads a
-    busy work order over its days instead of one task.
-    """
+    """Clean runs dated before their work order's start or after its end."""
     runs = clean_runs.where(F.col("RunDate").isNotNull()).select("ProductionRunID", "WorkOrderID", "RunDate")
     orders = clean_workorders.select("WorkOrderID", "PlannedStartDate", "PlannedEndDate").distinct()
     run_date, start, end = F.col("RunDate"), F.col("PlannedStartDate"), F.col("PlannedEndDate")
     days = F.when(run_date < start, F.datediff(start, run_date)).otherwise(F.datediff(run_date, end))
-    outside_days = (
-        runs.select("WorkOrderID", "RunDate")
-        .distinct()
-        .join(orders, "WorkOrderID", "inner")
-        .where((run_date < start) | (run_date > end))
-        .select("WorkOrderID", "RunDate", "PlannedStartDate", "PlannedEndDate", days.cast("int").alias("days_outside"))
-    )
     return (
-        runs.join(outside_days, ["WorkOrderID", "RunDate"], "inner")
-        .select("ProductionRunID", "WorkOrderID", "RunDate", "PlannedStartDate", "PlannedEndDate", "days_outside")
+        runs.join(orders, "WorkOrderID", "inner")
+        .where((run_date < start) | (run_date > end))
+        .select(
+            "ProductionRunID",
+            "WorkOrderID",
+            "RunDate",
+            "PlannedStartDate",
+            "PlannedEndDate",
+            days.cast("int").alias("days_outside"),
+        )
         .distinct()
     )
 
@@ -207,34 +202,16 @@ def approx_scrap_rate_quantiles(daily_output: DataFrame, accuracy: int = 10000)
     return out.select("PlantID", "days", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_active_work_orders(daily_output: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_active_work_orders(daily_output: DataFrame, log_size: int = 14) -> DataFrame:
     """Approximate distinct work orders with clean output per plant and month.
 
-    A HyperLogLog sketch per group gives the estimate. Groups whose estimate
-    is below ``exact_below`` are recounted exactly from (plant, month, work
-    order) keys, so small counts are never off; a true count below 100 always
-    estimates far below that bound in the sketch's linear-counting range.
+    One HyperLogLog sketch of 2 ** ``log_size`` cells per group; it starts as a
+    plain list of values, so small groups are counted exactly.
     """
-    keyed = daily_output.where(F.col("RunDate").isNotNull()).select(
-        "PlantID", month_start("RunDate").alias("month"), "WorkOrderID"
-    )
-    estimate = keyed.groupBy("PlantID", "month").agg(
-        F.approx_count_distinct("WorkOrderID", rsd).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < exact_below).select("PlantID", "month")
-    exact = (
-        keyed.join(small, [keyed["PlantID"].eqNullSafe(small["PlantID"]), keyed["month"] == small["month"]], "left_semi")
-        .distinct()
-        .groupBy("PlantID", "month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    joined = estimate.join(
-        exact, [estimate["PlantID"].eqNullSafe(exact["PlantID"]), estimate["month"] == exact["month"]], "left"
-    )
-    return joined.select(
-        estimate["PlantID"].alias("PlantID"),
-        estimate["month"].alias("month"),
-        F.coalesce(exact["exact"], estimate["estimate"]).cast("bigint").alias("active_work_orders"),
+    return (
+        daily_output.where(F.col("RunDate").isNotNull())
+        .groupBy("PlantID", month_start("RunDate").alias("month"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("WorkOrderID", log_size)).alias("active_work_orders"))
     )
 
 

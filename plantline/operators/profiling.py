@@ -119,10 +119,10 @@ def workorder_dimension_gaps(clean_workorders: DataFrame, plants: DataFrame, pro
 def late_arrival_report(tables: list[tuple[str, DataFrame, str]], days: int = 7) -> DataFrame:
     """Rows per table and business date, and how many arrived late.
 
-    Ids rise with arrival, so a row whose id is above the largest id of every
-    row dated ``days`` or more days later arrived after those rows. ``tables``
-    holds (name, frame, business date column). The largest later id comes from
-    a running maximum over one row per date, joined back by date; rows with a
+    Ids rise with arrival, so a row whose id is above the smallest id of the
+    rows dated ``days`` or more days later arrived after one of those. ``tables``
+    holds (name, frame, business date column). The smallest later id comes from
+    a running minimum over one row per date, joined back by date; rows with a
     NULL date or id are left out.
     """
     parts = []
@@ -131,12 +131,12 @@ def late_arrival_report(tables: list[tuple[str, DataFrame, str]], days: int = 7)
         rows = df.where(F.col(date_col).isNotNull() & F.col(id_col).isNotNull()).select(
             F.col(date_col).alias("date"), F.col(id_col).alias("_id")
         )
-        per_day = rows.groupBy("date").agg(F.max("_id").alias("_day_max"), F.count(F.lit(1)).alias("rows"))
+        per_day = rows.groupBy("date").agg(F.min("_id").alias("_day_min"), F.count(F.lit(1)).alias("rows"))
         later = Window.orderBy(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -days)
-        bounds = per_day.select("date", "rows", F.max("_day_max").over(later).alias("_later_max"))
+        bounds = per_day.select("date", "rows", F.min("_day_min").over(later).alias("_later_min"))
         late = (
-            rows.join(bounds.select("date", "_later_max"), "date")
-            .where(F.col("_id") > F.col("_later_max"))
+            rows.join(bounds.select("date", "_later_min"), "date")
+            .where(F.col("_id") > F.col("_later_min"))
             .groupBy("date")
             .agg(F.count(F.lit(1)).alias("late_rows"))
         )

@@ -28,12 +28,9 @@ def rank_with_running_total(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is checkpointed (written to the shared checkpoint folder) once:
-    # it is then computed a single time, and the range bounds sampled from the
-    # stored rows are the same every time the pieces are rebuilt, so the piece
-    # ids agree between the numbering and the offsets.
-    base = df.checkpoint()
-    pieces = base.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id())
+    # Piece ids are stored with the rows: range bounds are sampled, so pieces
+    # that were dealt out again could differ between numbering and offsets.
+    pieces = df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     in_piece = Window.partitionBy("_pid", group).orderBy(*order)
     numbered = pieces.select(
         "*",

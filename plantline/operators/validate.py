@@ -23,37 +23,17 @@ REASON = "dq_reason"
 CLEAN, QUARANTINED, UNDECIDED = "clean", "quarantined", "undecided"
 
 
-def flag_missing_key(
-    df: DataFrame,
-    key: str,
-    parent: DataFrame,
-    parent_key: str,
-    flag: str,
-    spread: str | None = None,
-) -> DataFrame:
+def flag_missing_key(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add ``flag``: true when ``key`` is NULL or matches no ``parent_key``.
 
     The parent keys are deduplicated first, so a parent repeated many times
-    never multiplies the child rows; a NULL key matches nothing. With
-    ``spread`` (a second child column, such as a date) the lookup runs on the
-    distinct (key, spread) pairs and the rows are matched back on both, NULLs
-    equal, so a key carried by a large share of the rows is split over its
-    ``spread`` values instead of one task.
+    never multiplies the child rows; a NULL key matches nothing. A key that
+    many rows carry is divided among tasks by adaptive skew splitting.
     """
     matched = f"_{flag}_match"
     keys = parent.select(F.col(parent_key).alias(matched)).where(F.col(matched).isNotNull()).distinct()
-    if spread is None:
-        joined = df.join(keys, F.col(key) == F.col(matched), "left")
-        return joined.withColumn(flag, F.col(matched).isNull()).drop(matched)
-    pair_key, pair_spread = f"_{flag}_key", f"_{flag}_spread"
-    pairs = (
-        df.select(F.col(key).alias(pair_key), F.col(spread).alias(pair_spread))
-        .distinct()
-        .join(keys, F.col(pair_key) == F.col(matched), "left")
-        .select(pair_key, pair_spread, F.col(matched).isNull().alias(flag))
-    )
-    cond = F.col(key).eqNullSafe(F.col(pair_key)) & F.col(spread).eqNullSafe(F.col(pair_spread))
-    return df.join(pairs, cond, "left").drop(pair_key, pair_spread)
+    joined = df.join(keys, F.col(key) == F.col(matched), "left")
+    return joined.withColumn(flag, F.col(matched).isNull()).drop(matched)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,9 +76,11 @@ def incremental_ingest(
 
 # Bronze history ----------------------------------------------------------------
 def newest_batch(history: DataFrame) -> DataFrame:
-    """The rows of the greatest ``batch_id`` of a history table."""
-    newest = history.agg(F.max("batch_id").alias("_newest"))
-    return history.join(newest, history["batch_id"] == newest["_newest"], "left_semi")
+    """The rows of the greatest ``batch_id`` of a history table.
+
+    The id is looked up first, so that a scan opens no other batch's files.
+    """
+    return history.where(F.col("batch_id") == F.lit(history.agg(F.max("batch_id")).first()[0]))
 
 
 def read_current_bronze(lake: Lake, name: str) -> DataFrame:
@@ -101,7 +103,10 @@ def bronze_history_ingest(
         batch = silver.stamp_ingestion(sources[name], ingest_ts).withColumn("batch_id", F.lit(batch_id))
         lake.replace_partitions(batch, history, ["batch_id"])
         stored = lake.read(history)
-        lake.replace_view(newest_batch(stored), f"bronze_{name}_current")
+        newest = stored.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            literal = newest.replace("\\", "\\\\").replace("'", "\\'")
+            lake.replace_view(f"SELECT * FROM {lake.source(history)} WHERE batch_id = '{literal}'", f"bronze_{name}_current")
         parts.append(
             stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "batch_id", "row_count"
@@ -137,15 +142,17 @@ def replace_dates(lake: Lake, daily: DataFrame, name: str, dates: list[str]) ->
     the list that now have no rows are emptied. Other dates and the NULL-date
     rows stay as they were.
     """
-    wanted = daily.where(F.date_format("date", "yyyy-MM-dd").isin(dates))
-    lake.replace_partitions(wanted, name, ["date"])
-    written = {
-        r.d
-        for r in wanted.select(F.date_format("date", "yyyy-MM-dd").alias("d")).distinct().collect()
-    }
+    staged = lake.overwrite(daily.where(on_dates("date", dates)), f"{name}_refresh")
+    lake.replace_partitions(staged, name, ["date"])
+    written = {r.date.isoformat() for r in staged.select("date").distinct().collect()}
     lake.empty_partitions(name, GOLD_BY_DATE_SCHEMA, "date", sorted(set(dates) - written))
 
 
+def on_dates(column: str, dates: list[str]) -> Column:
+    """Whether a date column has one of some ISO dates; typed, so scans can use it."""
+    return F.col(column).isin([date.fromisoformat(day) for day in dates])
+
+
 def read_by_date(lake: Lake, name: str) -> DataFrame:
     return lake.read(name, GOLD_BY_DATE_SCHEMA)
 
@@ -185,7 +192,7 @@ def refresh_touched_dates(
     """
     dates = touched_dates(runs, mark)
     replace_dates(lake, daily, name, dates)
-    return read_by_date(lake, name).where(F.date_format("date", "yyyy-MM-dd").isin(dates))
+    return read_by_date(lake, name).where(on_dates("date", dates))
 
 
 # Retention ------------------------------------------------------------------------
@@ -222,7 +229,9 @@ def seed_retained(lake: Lake, sources: dict[str, DataFrame]) -> None:
 
 
 ARCHIVE_SCHEMAS = {
-    name: T.StructType(schema.fields + [T.StructField("archived_before", T.StringType())])
+    name: T.StructType(
+        schema.fields + [T.StructField("archived_before", T.StringType()), T.StructField("kept_version", T.IntegerType())]
+    )
     for name, schema in S.SOURCE_SCHEMAS.items()
 }
 
@@ -231,11 +240,12 @@ def retention_archive(lake: Lake, cutoff: str | date) -> DataFrame:
     """Move rows dated before ``cutoff`` from each kept table into its archive.
 
     Per table: (1) rows before the cutoff are written to the archive partition
-    of this cutoff, (2) the remaining rows are written as the next version of
-    the kept table, (3) the version pointer moves. A stop before (3) leaves the
-    old version current and the rerun rewrites the same archive partition, so
-    no row is lost or doubled. NULL dates are kept. Earlier versions stay on
-    storage for the storage layer's own cleanup.
+    of the kept version they are taken from, (2) the remaining rows are written
+    as the next version of the kept table, (3) the version pointer moves. Only
+    archive partitions of versions before the current one count. A stop before
+    (3) leaves the old version current, and the next run, with whatever cutoff,
+    replaces the partition, so no row is lost or doubled. NULL dates are kept.
+    Earlier versions stay on storage for the storage layer's own cleanup.
     """
     cutoff_text = str(cutoff)
     versions = kept_versions(lake)
@@ -247,12 +257,19 @@ def retention_archive(lake: Lake, cutoff: str | date) -> DataFrame:
         old = kept.where(before)
         if old.limit(1).count() == 0:
             continue
-        lake.replace_partitions(old.withColumn("archived_before", F.lit(cutoff_text)), f"archive_{name}", ["archived_before"])
+        archived = old.withColumns({"archived_before": F.lit(cutoff_text), "kept_version": F.lit(version)})
+        lake.replace_partitions(archived, f"archive_{name}", ["kept_version"])
         lake.overwrite(kept.where(~F.coalesce(before, F.lit(False))), f"kept_{name}_v{version + 1}")
         _set_version(lake, name, version + 1)
     return retention_report(lake)
 
 
+def read_archive(lake: Lake, name: str, version: int) -> DataFrame:
+    """Archived rows of an operational table whose kept table is at ``version``."""
+    archive = lake.read_or_empty(f"archive_{name}", ARCHIVE_SCHEMAS[name])
+    return archive.where(F.col("kept_version") < version)
+
+
 def retention_report(lake: Lake) -> DataFrame:
     """(table_name, kept_rows, archived_rows) for each operational table."""
     versions = kept_versions(lake)
@@ -260,7 +277,7 @@ def retention_report(lake: Lake) -> DataFrame:
     for name in S.OPERATIONAL_TABLES:
         tagged = (
             read_kept(lake, name, versions[name]).select(F.lit(0).alias("t"))
-            .unionByName(lake.read_or_empty(f"archive_{name}", ARCHIVE_SCHEMAS[name]).select(F.lit(1).alias("t")))
+            .unionByName(read_archive(lake, name, versions[name]).select(F.lit(1).alias("t")))
         )
         parts.append(
             tagged.agg(

@@ -70,15 +70,13 @@ class Lake:
             .save(self.path(name))
         )
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+    def source(self, name: str) -> str:
+        """A stored table as SQL names it."""
+        return f"{self.fmt}.`{self.path(name)}`"
 
-    def replace_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Define (or redefine) a named view over a query."""
-        df.createOrReplaceTempView(name)
+    def replace_view(self, query: str, name: str) -> DataFrame:
+        """Define (or redefine) a view in the catalog, which other sessions see too."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
     def catalog_table(self, name: str, schema: T.StructType, partition_by: list[str]) -> str:

@@ -9,5 +9,5 @@ days AS (SELECT table_name, date, COUNT(*) AS n FROM rows_ GROUP BY table_name,
 SELECT d.table_name, d.date, d.n AS "rows",
        (SELECT COUNT(*) FROM rows_ x
         WHERE x.table_name = d.table_name AND x.date = d.date
-          AND x.id > (SELECT MAX(y.id) FROM rows_ y WHERE y.table_name = d.table_name AND y.date >= d.date + 7)) AS late_rows
+          AND x.id > (SELECT MIN(y.id) FROM rows_ y WHERE y.table_name = d.table_name AND y.date >= d.date + 7)) AS late_rows
 FROM days d

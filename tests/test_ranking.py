@@ -30,6 +30,18 @@ def test_matches_a_window_over_whole_groups(spark):
     assert spread.count() > 1
 
 
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    rows = spark.range(120_000).select(F.lit(1).alias("g"), (F.col("id") % 1_000).alias("v"), F.col("id").alias("t"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = rank_with_running_total(rows, "g", [F.col("v").desc(), F.col("t")], "v", partitions=8)
+        wrong = F.col("rank") != (999 - F.col("v")) * 120 + F.floor(F.col("t") / 1_000) + 1
+        assert ranked.where(wrong).count() == 0 and ranked.count() == 120_000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_empty_input(spark):
     rows = spark.createDataFrame([], "g bigint, v bigint, t string")
     out = rank_with_running_total(rows, "g", [F.col("v").desc(), F.col("t")], "v", partitions=3)

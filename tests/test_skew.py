@@ -57,15 +57,11 @@ def test_key_check_splits_the_hot_key(spark):
     assert "skewed" in plan
 
 
-def test_lineage_join_spreads_the_hot_key_over_its_days(spark):
+def test_lineage_join_splits_the_hot_key(spark):
     runs, orders = skewed_frames(spark)
     pairs = run_work_order_lineage(runs, orders)
-    plan = with_small_partitions(spark, lambda: final_plan(spark, pairs.groupBy("PlantID").agg(F.sum("ProductionRunID"))))
-    join_lines = [line for line in plan.splitlines() if "Join" in line and "WorkOrderID" in line]
-    assert any("RunDate" in line for line in join_lines)
-    hot = pairs.where(F.col("WorkOrderID") == HOT)
-    assert hot.count() == RUNS // 3
-    assert hot.select("RunDate").distinct().count() == 10
+    assert "skewed" in with_small_partitions(spark, lambda: final_plan(spark, pairs.where("ActualQuantity = 10")))
+    assert pairs.where(F.col("WorkOrderID") == HOT).count() == RUNS // 3
 
 
 def test_daily_output_meets_orders_as_one_row_per_day(spark):
@@ -74,13 +70,3 @@ def test_daily_output_meets_orders_as_one_row_per_day(spark):
     hot = daily.where(F.col("WorkOrderID") == HOT)
     assert hot.count() == 10
     assert hot.agg(F.sum("runs")).first()[0] == RUNS // 3
-
-
-def test_key_check_can_spread_the_hot_key_over_dates(spark):
-    runs, orders = skewed_frames(spark)
-    plain = flag_missing_key(runs, "WorkOrderID", orders, "WorkOrderID", "_missing")
-    spread = flag_missing_key(runs, "WorkOrderID", orders, "WorkOrderID", "_missing", spread="RunDate")
-    cols = ["ProductionRunID", "_missing"]
-    assert sorted(map(tuple, plain.select(*cols).collect())) == sorted(map(tuple, spread.select(*cols).collect()))
-    plan = with_small_partitions(spark, lambda: final_plan(spark, spread.where(F.col("_missing"))))
-    assert any("RunDate" in line for line in plan.splitlines() if "Join" in line)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantline import schemas as S
@@ -147,17 +148,21 @@ def test_retention_moves_rows_once(spark, sf001):
         assert archived == expected
 
 
-def test_retention_recovers_from_a_stop_after_the_archive_write(spark, sf001):
-    lake = lake_for(spark, "retention-stop")
+@pytest.mark.parametrize("cutoff", ["2026-09-20", "2026-10-01", "2026-10-20"])
+def test_retention_recovers_from_a_stop_after_the_archive_write(spark, sf001, cutoff):
+    lake = lake_for(spark, f"retention-stop-{cutoff}")
     sources = raw(spark, sf001)
     lifecycle.seed_retained(lake, sources)
     # Stop after step 1: the archive partition is written, the kept version is not moved.
     kept = lifecycle.read_kept(lake, S.PRODUCTIONRUNS)
-    old = kept.where(F.col("RunDate") < F.lit("2026-10-01").cast("date")).withColumn("archived_before", F.lit("2026-10-01"))
-    lake.replace_partitions(old, f"archive_{S.PRODUCTIONRUNS}", ["archived_before"])
-    report = {r.table_name: r for r in lifecycle.retention_archive(lake, "2026-10-01").collect()}
-    runs = report[S.PRODUCTIONRUNS]
-    assert runs.kept_rows + runs.archived_rows == sources[S.PRODUCTIONRUNS].count()
+    old = kept.where(F.col("RunDate") < F.lit("2026-10-01").cast("date"))
+    old = old.withColumns({"archived_before": F.lit("2026-10-01"), "kept_version": F.lit(0)})
+    lake.replace_partitions(old, f"archive_{S.PRODUCTIONRUNS}", ["kept_version"])
+    lifecycle.retention_archive(lake, cutoff)
+    columns = sources[S.PRODUCTIONRUNS].columns
+    archive = lifecycle.read_archive(lake, S.PRODUCTIONRUNS, lifecycle.kept_versions(lake)[S.PRODUCTIONRUNS])
+    both = lifecycle.read_kept(lake, S.PRODUCTIONRUNS).unionByName(archive.select(columns))
+    assert both.exceptAll(sources[S.PRODUCTIONRUNS]).isEmpty() and sources[S.PRODUCTIONRUNS].exceptAll(both).isEmpty()
 
 
 def test_table_metrics_rerun_replaces_its_rows(spark, sf001):
