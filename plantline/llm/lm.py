@@ -32,13 +32,17 @@ BINS = 64
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Integers as eight planes of bytes, of which the upper ones compress to nothing."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers as planes of bytes, as many as the largest one needs, behind their number."""
+    numbers = numbers.astype("<u8")
+    planes = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([planes]) + numbers.view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : data[0]] = planes.T
+    return numbers.view("<u8").ravel()
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
