@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces and neighbour pairs remembered per worker; beyond it they are found anew.
-MEMORY_ENTRIES = 1_000_000
+MEMORY_ENTRIES = 300_000
 
 #: Above every rank; marks two byte strings that don't join to a token.
 NO_TOKEN = 1 << 32
