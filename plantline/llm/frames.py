@@ -20,7 +20,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs no recomputation of what came before.
     """
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
