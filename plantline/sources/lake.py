@@ -40,7 +40,9 @@ class Lake:
             return False
         return True
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_or_empty(self, name: str, schema: T.StructType | str) -> DataFrame:
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         if self.exists(name):
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)

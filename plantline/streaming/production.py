@@ -1,50 +1,21 @@
 """Daily production maintained while production runs arrive as a stream.
 
-Each arriving run is checked by the row rules and joined to the clean work
-orders (a stream-static join, which is also the work-order check); clean runs
-update a streaming aggregate per run date, plant and product. Nothing is
-dropped for lateness, so no watermark is set and late-dated runs update old
-dates. Every micro-batch writes its updated groups into a change table
-partitioned by batch id; a replayed batch replaces its own partition, so a
-restart from the checkpoint counts no run twice and misses none.
+The runs of each micro-batch that pass the row rules are summed per work order
+and day before they meet the clean work orders, so a busy work order reaches
+the join as one row per day. The join is also the work-order check.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from plantline import schemas as S
-from plantline.operators import gold, silver
-from plantline.operators.validate import passes
+from plantline.operators import gold, lineage, silver
 from plantline.sources.lake import Lake
+from plantline.streaming.batches import start_batch_sums
 
-CHANGES = "stream_production_changes"
-KEYS = ["RunDate", "PlantID", "ProductID"]
-CHANGES_SCHEMA = T.StructType(
-    [
-        T.StructField("RunDate", T.DateType()),
-        T.StructField("PlantID", T.LongType()),
-        T.StructField("ProductID", T.LongType()),
-        T.StructField("actual", T.LongType()),
-        T.StructField("scrap", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def production_updates(runs_stream: DataFrame, clean_workorders: DataFrame) -> DataFrame:
-    """Streaming sums of clean runs per run date, plant and product."""
-    runs = silver.conform_bronze(runs_stream, S.PRODUCTIONRUNS).where(
-        passes(silver.row_rules_for(S.PRODUCTIONRUNS))
-    )
-    orders = clean_workorders.select("WorkOrderID", "PlantID", "ProductID")
-    return (
-        runs.join(orders, "WorkOrderID", "inner")
-        .groupBy(*KEYS)
-        .agg(F.sum("ActualQuantity").alias("actual"), F.sum("ScrapQuantity").alias("scrap"))
-    )
+SUMS = "stream_production_sums"
+SUMS_SCHEMA = "RunDate date, PlantID bigint, ProductID bigint, actual bigint, scrap bigint"
 
 
 def start_production_stream(
@@ -52,27 +23,18 @@ def start_production_stream(
 ):
     """Start the streaming query; returns the running ``StreamingQuery``."""
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        lake.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), CHANGES, ["batch_id"])
+    def daily_sums(runs: DataFrame) -> DataFrame:
+        output = lineage.daily_work_order_output(silver.runs_passing_row_rules(runs), clean_workorders)
+        return output.groupBy("RunDate", "PlantID", "ProductID").agg(
+            F.sum("actual").alias("actual"), F.sum("scrap").alias("scrap")
+        )
 
-    writer = (
-        production_updates(runs_stream, clean_workorders)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_changes)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batch_sums(lake, runs_stream, daily_sums, SUMS, checkpoint, available_now)
 
 
 def current_production(lake: Lake, plants: DataFrame, products: DataFrame) -> DataFrame:
-    """The daily production table as of the newest batch, labelled like gold."""
-    changes = lake.read_or_empty(CHANGES, CHANGES_SCHEMA)
-    latest = changes.groupBy(*KEYS).agg(
-        F.max_by("actual", "batch_id").alias("actual"), F.max_by("scrap", "batch_id").alias("scrap")
-    )
-    return gold.gold_production_daily(latest, plants, products)
+    """The daily production table over all batches so far, labelled like gold."""
+    return gold.gold_production_daily(lake.read_or_empty(SUMS, SUMS_SCHEMA), plants, products)
 
 
 def stream_production_daily(
@@ -89,6 +51,5 @@ def stream_production_daily(
     joins a stored table instead of re-validating the work orders.
     """
     clean = lake.overwrite(silver.validate_workorders(workorders).clean(), "stream_clean_workorders")
-    query = start_production_stream(lake, runs_stream, clean, checkpoint)
-    query.awaitTermination()
+    start_production_stream(lake, runs_stream, clean, checkpoint).awaitTermination()
     return current_production(lake, plants, products)

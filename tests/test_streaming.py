@@ -12,6 +12,7 @@ from plantline.sources.lake import Lake
 from plantline.sources.tables import read_source
 from plantline.streaming import inventory as inv_stream
 from plantline.streaming import production as prod_stream
+from plantline.streaming import quality as quality_stream
 
 
 def land(spark, folder, table, inbox, files=6):
@@ -46,6 +47,23 @@ def test_production_stream_survives_a_restart(spark, sf001):
     assert rows(got) == rows(model.gold_production)
 
 
+def test_quality_stream_survives_a_restart(spark, sf001):
+    ws = fresh_workspace(spark, "stream-quality-test")
+    land(spark, sf001, S.QUALITYINSPECTIONS, f"{ws}/inbox")
+    model = FactoryModel.from_folder(spark, sf001)
+    lake = Lake(spark, f"{ws}/lake")
+    q = quality_stream.start_quality_stream(lake, stream(spark, S.QUALITYINSPECTIONS, f"{ws}/inbox"),
+                                            model.run_lineage, f"{ws}/ckpt", available_now=False)
+    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
+        q.awaitTermination(0.5)
+    q.stop()
+    got = quality_stream.stream_quality_daily(
+        lake, stream(spark, S.QUALITYINSPECTIONS, f"{ws}/inbox", 2), model.bronze(S.PRODUCTIONRUNS),
+        model.bronze(S.WORKORDERS), model.sources.plants, model.sources.products, f"{ws}/ckpt",
+    )
+    assert rows(got) == rows(model.gold_quality)
+
+
 def test_inventory_stream_routes_every_row_once(spark, sf001):
     ws = fresh_workspace(spark, "stream-inv-test")
     land(spark, sf001, S.INVENTORY, f"{ws}/inbox")
