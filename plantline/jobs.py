@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantline import schemas as S
 from plantline.functions.frames import union_all
-from plantline.operators import audit, inventory, monitor, production, profiling, quality, star
+from plantline.operators import audit, inventory, monitor, production, profiling, quality, recovery, star
 from plantline.plans import lifecycle, stages
 from plantline.plans.model import (
     DEFAULT_INGEST_TS,
@@ -25,7 +25,7 @@ from plantline.plans.model import (
 )
 from plantline.session import LAKE_CONF, apply_job_conf, fresh_workspace
 from plantline.sources.lake import Lake
-from plantline.sources.tables import load_sources, read_source
+from plantline.sources.tables import load_sources, read_source, sources_from_frames
 
 # Day up to which the carried-forward inventory series runs when none is given.
 DEFAULT_CARRY_FORWARD_END = "2026-11-29"
@@ -512,3 +512,26 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.late_arrival_report(
         [(name, sources.table(name), S.BUSINESS_DATE[name]) for name in S.OPERATIONAL_TABLES]
     )
+
+
+def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows that pass now that their parents were repaired by the change feeds.
+
+    Each table's rows are stored as ``recovered_<table>`` with all source
+    columns, ready for reprocessing; the result lists them all.
+    """
+    earlier = _model(spark, folder)
+    fed = [name for name in S.SOURCE_TABLES if name != S.SUPPLIERS]
+    changes = {name: read_source(spark, folder, f"{name}_changes") for name in fed}
+    tables = {name: recovery.apply_changes(earlier.sources.table(name), changes[name], name) for name in fed}
+    current = FactoryModel(sources_from_frames(tables))
+    lake = _lake(spark, "quarantine_recovery")
+    parts = []
+    for name, rows in recovery.recovered_rows(earlier, current, changes).items():
+        stored = lake.overwrite(rows, f"recovered_{name}")
+        parts.append(
+            stored.select(
+                F.lit(S.silver_name(name)).alias("table_name"), F.col(S.ID_COLUMN[name]).alias("id"), "dq_reason"
+            )
+        )
+    return union_all(parts)
