@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plantline import schemas as S
 from plantline.functions.frames import union_all
 from plantline.operators import audit, inventory, monitor, production, profiling, quality, recovery, star
+from plantline.operators.silver import RULE_SPECS
 from plantline.plans import lifecycle, stages
 from plantline.plans.model import (
     DEFAULT_INGEST_TS,
@@ -30,6 +31,9 @@ from plantline.sources.tables import load_sources, read_source, sources_from_fra
 # Day up to which the carried-forward inventory series runs when none is given.
 DEFAULT_CARRY_FORWARD_END = "2026-11-29"
 
+# Time of the refresh that follows the week of changes after the extract.
+CHANGES_RUN_TS = "2026-12-07 00:00:00"
+
 # The two validation and gold runs that the log queries record.
 LOG_RUNS = [(DEFAULT_RUN_ID, DEFAULT_RUN_TS), (SECOND_RUN_ID, SECOND_RUN_TS)]
 
@@ -514,6 +518,28 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _after_changes(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The source tables with all changes of their feeds applied, and the feeds; suppliers have none."""
+    tables = dict(_sources(spark, folder).items())
+    changes = {name: read_source(spark, folder, f"{name}_changes") for name in tables if name != S.SUPPLIERS}
+    return tables | {n: recovery.apply_changes(tables[n], feed, n) for n, feed in changes.items()}, changes
+
+
+def run_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts beside gold row counts of two refreshes: the extract, then the tables after their changes."""
+    lake = _lake(spark, "run_trace")
+    refreshes = [
+        (DEFAULT_RUN_ID, DEFAULT_RUN_TS, _raw(spark, folder)),
+        (SECOND_RUN_ID, CHANGES_RUN_TS, _after_changes(spark, folder)[0]),
+    ]
+    for run_id, run_ts, tables in refreshes:
+        stages.bronze_ingest(lake, tables, run_ts)
+        stages.silver_validation_run(lake, run_id, run_ts)
+        stages.gold_curation_run(lake, run_id, run_ts)
+    rule_names = [name for table in S.OPERATIONAL_TABLES for name, _, _ in RULE_SPECS[table]]
+    return audit.run_trace(stages.read_dq_log(lake), stages.read_run_summary(lake), rule_names)
+
+
 def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows that pass now that their parents were repaired by the change feeds.
 
@@ -521,9 +547,7 @@ def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     columns, ready for reprocessing; the result lists them all.
     """
     earlier = _model(spark, folder)
-    fed = [name for name in S.SOURCE_TABLES if name != S.SUPPLIERS]
-    changes = {name: read_source(spark, folder, f"{name}_changes") for name in fed}
-    tables = {name: recovery.apply_changes(earlier.sources.table(name), changes[name], name) for name in fed}
+    tables, changes = _after_changes(spark, folder)
     current = FactoryModel(sources_from_frames(tables))
     lake = _lake(spark, "quarantine_recovery")
     parts = []

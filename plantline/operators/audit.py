@@ -48,6 +48,22 @@ def dq_run_count(log: DataFrame) -> DataFrame:
     return log.agg(F.count_distinct("run_id").alias("runs"))
 
 
+def run_trace(log: DataFrame, summary: DataFrame, rule_names: list[str]) -> DataFrame:
+    """One row per run of either log: each rule's issue count, then the gold row counts.
+
+    A run that only one log has, such as one stopped before gold, has NULL in
+    the other log's columns.
+    """
+    issues = log.groupBy("run_id").agg(
+        *[F.max(F.when(F.col("rule_name") == name, F.col("issue_count"))).alias(name) for name in rule_names],
+        F.max("logged_at").alias("checked_at"),
+    )
+    gold_rows = ["gold_production_rows", "gold_quality_rows", "gold_inventory_rows"]
+    return issues.join(summary, "run_id", "full").select(
+        "run_id", *rule_names, *gold_rows, F.coalesce("logged_at", "checked_at").alias("logged_at")
+    )
+
+
 def latest_dq_issues(log: DataFrame, n: int = 10) -> DataFrame:
     """The newest ``n`` log rows, ties broken by run, table and rule."""
     return log.orderBy(
