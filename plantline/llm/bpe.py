@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantline.llm.frames import row_slices
+
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -161,7 +163,7 @@ def encode_texts(docs: DataFrame, rank_data: bytes, pattern: str = SPLIT_PATTERN
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(rank_data, pattern).encode
-        for batch in batches:
+        for batch in row_slices(batches):
             ids = pa.array([encode(text) for text in batch.column("text").to_pylist()], pa.binary())
             yield pa.record_batch([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
@@ -174,7 +176,7 @@ def decode_ids(encoded: DataFrame, rank_data: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = codec(rank_data).decode
-        for batch in batches:
+        for batch in row_slices(batches):
             data = [None if ids is None else decode(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, "decoded"]

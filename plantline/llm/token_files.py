@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.llm.files import file_list, open_store, task_count
+from plantline.llm.frames import row_slices
 
 #: Bytes of a file that are searched at once.
 BLOCK_BYTES = 8 << 20
@@ -23,7 +24,7 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, width: int =
     """
 
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             ids = (np.frombuffer(data.as_py() or b"", "<u4").astype(f"<u{width}") for data in batch.column("ids"))
             yield pa.record_batch([pa.array([part.tobytes() for part in ids], pa.binary())], names=["ids"])
 
