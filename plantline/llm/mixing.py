@@ -54,9 +54,11 @@ def target_sizes(sources: DataFrame, most: float = 3.0) -> DataFrame:
 def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """The cube method's flight phase: moves chances to 0 or 1 as far as totals allow.
 
-    Documents come in descending order of size. The first undecided one is moved
-    as directly as possible, and the next ones make up for it, so that neither
-    the sum of chances nor the sum of chance times size changes. The move goes
+    Documents come in descending order of size. The first undecided one that can
+    move is moved as directly as possible, and the others of the window make up
+    for it, so that neither the sum of chances nor the sum of chance times size
+    changes. One larger document among equal ones can't move; it waits in the
+    window until other sizes come or they are decided. The move goes
     up or down at random, so that every chance keeps its expectation, and ends
     when a document is decided. At most two remain, the smallest as a rule.
     """
@@ -66,11 +68,13 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np
     while window:
         x = size[window] - np.mean(size[window])
         spread = x @ x
-        way = -x * (x[0] / spread if spread else 0.0) - 1 / len(window)
-        way[0] += 1
-        way[np.abs(way) < ALMOST] = 0.0
-        if not way.any():
+        pull = x / spread if spread else x
+        movable = np.flatnonzero(1 - 1 / len(window) - x * pull > ALMOST)
+        if not len(movable):
             break
+        way = -x * pull[movable[0]] - 1 / len(window)
+        way[movable[0]] += 1
+        way[np.abs(way) < ALMOST] = 0.0
         _move(result, window, way, rng.random())
         window = [i for i in window if ALMOST < result[i] < 1 - ALMOST]
         window += islice(waiting, WINDOW - len(window))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from plantline.llm.mixing import flight, mix_sources, mixed_documents
+from plantline.llm.mixing import flight, mix_sources, mixed_documents, sampled_copies
 from plantline.llm.quality import good_documents, judge, quality_rules
 from plantline.llm.urls import judge_urls, rule_table
 
@@ -126,10 +126,24 @@ def test_mix_comes_near_its_targets(table):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
-def test_flight_keeps_totals_and_leaves_two():
+@pytest.mark.parametrize("sizes", [range(1, 1_000), [900] + [7] * 99, [2, 3, 5, 400], [6]])
+def test_flight_keeps_totals_and_leaves_two(sizes):
     rng = np.random.default_rng(0)
-    size = np.sort(rng.integers(1, 1_000, 500))[::-1].astype(float)
+    size = np.sort(rng.choice(sizes, 500))[::-1].astype(float)
     chance = rng.random(500)
     moved = flight(chance, size, rng)
     assert np.count_nonzero((moved > 0) & (moved < 1)) <= 2
     assert moved.sum() == pytest.approx(chance.sum()) and moved @ size == pytest.approx(chance @ size)
+
+
+def test_blocks_of_equal_sizes_keep_both_totals(spark):
+    sizes = [5_000] * 3 + [40] * 500 + [9] * 700
+    docs = spark.createDataFrame([(i, "a", size) for i, size in enumerate(sizes)], "doc_id bigint, source string, size bigint")
+    target = 0.4 * sum(sizes)
+    targets = spark.createDataFrame(
+        [("a", sum(sizes), len(sizes), target)], "source string, source_size bigint, n_docs bigint, target double"
+    )
+    rows = sampled_copies(docs, targets, block_rows=100).collect()
+    assert len(rows) == len(sizes)
+    assert sum(r.copies for r in rows) == pytest.approx(0.4 * len(sizes), abs=2)
+    assert sum(r.copies * r.size for r in rows) == pytest.approx(target, abs=5_000)
