@@ -129,11 +129,19 @@ def fingerprint_hex(fingerprint: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: each group keeps the row with its smallest doc_id.
 
-    Of rows repeating that doc_id one stays, the first by its text. All columns
-    stay as they are.
+    A NULL doc_id comes last. Of a group's rows repeating that doc_id one stays,
+    the first by its text; texts of other groups under the same doc_id stay as
+    well. All columns stay as they are.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
-    first = rows.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    text_hash = F.xxhash64("text")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
+    groups = near_duplicates(docs.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = (
+        groups.filter(F.col("doc_id.doc_id").eqNullSafe(F.col("component_id.doc_id")))
+        .select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "component_id")
+        .distinct()
+    )
+    rows = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.kept_hash))
+    row = F.struct(*[docs[name] for name in docs.columns])
+    first = rows.groupBy(kept.component_id).agg(F.min_by(row, F.coalesce(docs.text, F.lit(""))).alias("row"))
     return first.select("row.*")
