@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.llm.files import file_list, open_store, task_count
-from plantline.llm.frames import row_slices
+from plantline.llm.frames import row_slices, stored
 
 #: Bytes of a file that are searched at once.
 BLOCK_BYTES = 8 << 20
@@ -75,14 +75,18 @@ def document_lengths(
                     }
                 )
 
-    found = dealt.mapInArrow(searched, "path string, block bigint, n_ids bigint, ends array<bigint>")
+    schema = "path string, block bigint, n_ids bigint, ends array<bigint>"
+    found = stored(dealt.mapInArrow(searched, schema), "document-ends")
+    # Only a block's last end and number of ends pass through the window, so one file may be of any size.
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.withColumns(
-        {
-            "start": F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)),
-            "first": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-        }
+    counted = found.select("path", "block", F.array_max("ends").alias("last"), F.size("ends").alias("n"))
+    offsets = counted.select(
+        "path",
+        "block",
+        F.coalesce(F.max("last").over(before) + 1, F.lit(0)).alias("start"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
     )
+    stitched = found.join(offsets, ["path", "block"])
     starts = F.concat(F.array("start"), F.transform("ends", lambda end: end + 1))
     documents = stitched.select("path", "n_ids", "first", starts.alias("starts"), F.posexplode("ends").alias("at", "end"))
     start = F.get("starts", F.col("at"))

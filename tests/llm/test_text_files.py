@@ -65,6 +65,19 @@ def test_token_file_without_last_end(spark, tmp_path):
     assert [(r.start, r.n_tokens, r.finished) for r in found] == [(0, 1, True), (2, 3, False)]
 
 
+def test_end_positions_stay_out_of_the_window(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(np.array([5, 9, 1, 9], "<u2").tobytes())
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    plan = document_lengths(spark, str(tmp_path), 9)._jdf.queryExecution().optimizedPlan()
+    windows = [node for node in nodes(plan) if node.nodeName() == "Window"]
+    assert windows and not any("array" in node.child().schema().simpleString() for node in windows)
+
+
 def test_archives_come_back_whole(spark):
     long = "<p>line\r\n\r\nWARC/1.1\r\n</p>" * 10_000
     pages = [
