@@ -10,12 +10,14 @@ def _c(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def scrap_rate(scrap: Column | str, actual: Column | str) -> Column:
-    """Scrap divided by actual output; 0.0 when actual is 0, unrounded."""
-    scrap, actual = _c(scrap), _c(actual)
-    return F.when(actual == 0, F.lit(0.0)).otherwise(
-        F.try_divide(scrap.cast("double"), actual.cast("double"))
-    )
+def scrap_rate_sql(scrap: str, actual: str) -> str:
+    """Scrap divided by actual output as SQL; 0.0 when actual is 0, unrounded."""
+    return f"if({actual} = 0, 0D, try_divide(double({scrap}), double({actual})))"
+
+
+def scrap_rate(scrap: str, actual: str) -> Column:
+    """The rate of ``scrap_rate_sql`` over two named columns."""
+    return F.expr(scrap_rate_sql(scrap, actual))
 
 
 def ratio_or_null(numerator: Column | str, denominator: Column | str) -> Column:

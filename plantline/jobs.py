@@ -162,10 +162,8 @@ def gold_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 # Star (as queries; the stored build is plans.warehouse) ------------------------
 def vw_production_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The KPI view, defined over the composed plan and returned by name."""
-    model = _model(spark, folder)
-    model.kpi.createOrReplaceTempView("vw_production_kpi_daily")
-    return spark.table("vw_production_kpi_daily")
+    """Daily output and scrap rate per plant and product, with calendar and labels."""
+    return _model(spark, folder).kpi
 
 
 def latest_kpis(spark: SparkSession, folder: str) -> DataFrame:

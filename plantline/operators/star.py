@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantline.functions.calendar import weekday_num
 from plantline.functions.labels import cut_label
-from plantline.functions.measures import scrap_rate
+from plantline.functions.measures import scrap_rate_sql
 
 KPI_COLUMNS = [
     "date",
@@ -79,6 +79,18 @@ def fact_inventory_snapshot(gold_inventory: DataFrame) -> DataFrame:
     return gold_inventory.select("date", "PlantID", "ProductID", "qty_on_hand")
 
 
+# The KPI view over tables named {fact}, {dates}, {plants} and {products}. A view
+# can be stored in a catalog only as text, so the text is the one definition.
+KPI_QUERY = f"""
+SELECT date, {", ".join(KPI_COLUMNS[1:-1])},
+       {scrap_rate_sql("total_scrap_qty", "total_actual_qty")} AS scrap_rate
+FROM {{fact}}
+     LEFT JOIN {{dates}} USING (date)
+     LEFT JOIN {{plants}} USING (PlantID)
+     LEFT JOIN {{products}} USING (ProductID)
+"""
+
+
 def vw_production_kpi_daily(
     fact_production: DataFrame, dates: DataFrame, plants: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -87,28 +99,8 @@ def vw_production_kpi_daily(
     Every dimension match yields a row, so a plant with two label versions
     doubles its fact rows. A NULL key matches nothing.
     """
-    f = fact_production.alias("f")
-    d = dates.select("date", "year", "month").alias("d")
-    p = plants.select("PlantID", "PlantName").alias("p")
-    r = products.select("ProductID", "ProductName", "Category").alias("r")
-    joined = (
-        f.join(d, F.col("f.date") == F.col("d.date"), "left")
-        .join(p, F.col("f.PlantID") == F.col("p.PlantID"), "left")
-        .join(r, F.col("f.ProductID") == F.col("r.ProductID"), "left")
-    )
-    return joined.select(
-        F.col("f.date").alias("date"),
-        F.col("d.year").alias("year"),
-        F.col("d.month").alias("month"),
-        F.col("f.PlantID").alias("PlantID"),
-        F.col("p.PlantName").alias("PlantName"),
-        F.col("f.ProductID").alias("ProductID"),
-        F.col("r.ProductName").alias("ProductName"),
-        F.col("r.Category").alias("Category"),
-        F.col("f.total_actual_qty").alias("total_actual_qty"),
-        F.col("f.total_scrap_qty").alias("total_scrap_qty"),
-        scrap_rate("f.total_scrap_qty", "f.total_actual_qty").alias("scrap_rate"),
-    )
+    spark = fact_production.sparkSession
+    return spark.sql(KPI_QUERY, fact=fact_production, dates=dates, plants=plants, products=products)
 
 
 def latest_kpis(kpi: DataFrame, n: int = 10) -> DataFrame:

@@ -94,8 +94,8 @@ def bronze_history_ingest(
     """Append every source table as one batch of its history; the newest batch is current.
 
     History tables are partitioned by ``batch_id``; rerunning a batch id
-    replaces that batch. ``bronze_<table>_current`` views show the newest
-    batch. Returns (table_name, batch_id, row_count) for every batch held.
+    replaces that batch. The lake's ``bronze_<table>_current`` views show
+    the newest batch. Returns (table_name, batch_id, row_count) for every batch held.
     """
     parts = []
     for name in S.SOURCE_TABLES:

@@ -189,21 +189,9 @@ WAREHOUSE_OBJECTS = [
 ]
 
 
-KPI_VIEW = """
-SELECT f.date, d.year, d.month, f.PlantID, p.PlantName, f.ProductID, r.ProductName, r.Category,
-       f.total_actual_qty, f.total_scrap_qty,
-       CASE WHEN f.total_actual_qty = 0 THEN 0D
-            ELSE CAST(f.total_scrap_qty AS DOUBLE) / CAST(f.total_actual_qty AS DOUBLE) END AS scrap_rate
-FROM {fact} f
-LEFT JOIN {dates} d ON f.date = d.date
-LEFT JOIN {plants} p ON f.PlantID = p.PlantID
-LEFT JOIN {products} r ON f.ProductID = r.ProductID
-"""
-
-
 def define_kpi_view(lake: Lake) -> DataFrame:
     """(Re)define the KPI view over the stored fact and dimensions."""
-    query = KPI_VIEW.format(
+    query = star.KPI_QUERY.format(
         fact=lake.source("fact_production_daily"),
         dates=lake.source("dim_date"),
         plants=lake.source("dim_plant"),
@@ -298,7 +286,7 @@ def daily_refresh_run(
             warehouse_star_build(lake)
         counts = []
         for name in _stage_counts(lake, stage):
-            df = lake.spark.table(name) if name == "vw_production_kpi_daily" else lake.read(name)
+            df = lake.read_view(name) if name == "vw_production_kpi_daily" else lake.read(name)
             counts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
         rows = union_all(counts).select(
             F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), "table_name", "row_count"

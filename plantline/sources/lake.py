@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _digest(path: str) -> str:
+    """A short name for a path, usable in catalog names."""
+    return hashlib.md5(path.encode()).hexdigest()[:16]
+
+
 class Lake:
     """A folder of named tables in one file format (Parquet by default)."""
 
@@ -76,10 +81,22 @@ class Lake:
         """A stored table as SQL names it."""
         return f"{self.fmt}.`{self.path(name)}`"
 
+    def view(self, name: str) -> str:
+        """Full name of one of this lake's views.
+
+        The view belongs to the lake alone, and no temporary view can stand in
+        for it, since it is named with catalog and schema.
+        """
+        schema = self.spark.catalog.currentDatabase()
+        return f"spark_catalog.`{schema}`.`{name}_{_digest(self.root)}`"
+
     def replace_view(self, query: str, name: str) -> DataFrame:
         """Define (or redefine) a view in the catalog, which other sessions see too."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} AS {query}")
+        return self.read_view(name)
+
+    def read_view(self, name: str) -> DataFrame:
+        return self.spark.table(self.view(name))
 
     def catalog_table(self, name: str, schema: T.StructType, partition_by: list[str]) -> str:
         """Register a partitioned lake table in the session catalog and return its name.
@@ -87,7 +104,7 @@ class Lake:
         The catalog entry lets Spark replace single partitions by value with
         ``INSERT OVERWRITE ... PARTITION``, including emptying one.
         """
-        ident = "plantline_" + hashlib.md5(self.path(name).encode()).hexdigest()[:16]
+        ident = f"plantline_{_digest(self.path(name))}"
         data_cols = [f for f in schema.fields if f.name not in partition_by]
         part_cols = [schema[c] for c in partition_by]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)

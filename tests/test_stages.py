@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from plantline import jobs
 from plantline import schemas as S
 from plantline.plans import lifecycle, stages
 from plantline.plans.model import FactoryModel
@@ -106,7 +107,7 @@ def test_history_keeps_batches_and_replaces_a_rerun(spark, sf001):
     lifecycle.bronze_history_ingest(lake, sources, "2026-12-02", "2026-12-02")
     out = lifecycle.bronze_history_ingest(lake, sources, "2026-12-02", "2026-12-02")
     assert out.count() == 14
-    current = spark.table("bronze_workorders_current")
+    current = lake.read_view("bronze_workorders_current")
     assert current.select("batch_id").distinct().collect()[0][0] == "2026-12-02"
     assert current.count() == sources[S.WORKORDERS].count()
 
@@ -212,6 +213,17 @@ def test_empty_sources_run_through_every_stage(spark):
     assert [tuple(r)[1:4] for r in stages.read_run_summary(lake).collect()] == [(0, 0, 0)]
 
 
+def test_stored_view_is_not_another_queries_view(spark, sf001):
+    jobs.vw_production_kpi_daily(spark, sf001).createOrReplaceTempView("vw_production_kpi_daily")
+    empty = {n: spark.createDataFrame([], S.SOURCE_SCHEMAS[n]) for n in S.SOURCE_TABLES}
+    full, other = lake_for(spark, "view-full"), lake_for(spark, "view-empty")
+    counted = stages.daily_refresh_run(full, raw(spark, sf001), "run-0001", "2026-12-01 00:00:00")
+    stages.daily_refresh_run(other, empty, "run-0001", "2026-12-01 00:00:00")
+    assert other.read_view("vw_production_kpi_daily").count() == 0
+    stored = counted.where("table_name = 'vw_production_kpi_daily'").first().row_count
+    assert full.read_view("vw_production_kpi_daily").count() == stored > 0
+
+
 def test_failed_stage_halts_later_stages_and_rerun_completes(spark, sf001):
     import pytest
 
