@@ -28,7 +28,7 @@ LINE = "\r\n"
 
 
 def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def archive_records(pages: DataFrame, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
@@ -38,7 +38,9 @@ def archive_records(pages: DataFrame, date: str = "2026-01-01T00:00:00Z") -> Dat
     header that states its length. Of equal payloads of at least 100 bytes the
     page with the smallest page_id gives a response record, and the others give
     revisit records that refer to it and leave the payload out. Rows that repeat
-    that page_id are responses too. White space and control characters in an
+    that page_id are responses too. A NULL page_id leaves the record's id empty
+    and comes after all others: such a page is a revisit if a page with an id has
+    its payload, and else a response. White space and control characters in an
     address become %20; a page without one has an empty target.
     """
     payload = F.coalesce("html", F.lit(""))

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantline.llm.mixing import flight, mix_sources, mixed_documents, sampled_copies
 from plantline.llm.quality import good_documents, judge, quality_rules
 from plantline.llm.urls import judge_urls, rule_table
+from tests.llm.conftest import INTERNAL
 
 PROSE = " ".join(f"ordinary{chr(97 + i % 26)} words{chr(97 + i // 26)}" for i in range(60))
 
@@ -81,6 +83,7 @@ def plain_verdict(url, rules):
 )
 def test_address_rules(spark, rules):
     pages = spark.createDataFrame(list(enumerate(ADDRESSES * 2)), "page_id bigint, url string")
+    pages = pages.withColumns({name: F.lit("own") for name in INTERNAL if name != "path"})
     rows = judge_urls(pages, rule_table(spark, rules)).collect()
     assert len(rows) == 2 * len(ADDRESSES)
     for r in rows:

@@ -58,6 +58,13 @@ def test_documents_in_token_files(spark, block_bytes):
     assert sorted(r.n_tokens for r in found) == sorted([*lengths, 0]) and all(r.finished for r in found)
 
 
+def test_a_million_empty_documents_in_one_block(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(np.array([9] * 1_000_000 + [1, 9], "<u2").tobytes())
+    found = document_lengths(spark, str(tmp_path), 9)
+    totals = found.agg(F.count("*"), F.sum("n_tokens"), F.max("document"), F.max("start")).first()
+    assert tuple(totals) == (1_000_001, 1, 1_000_000, 1_000_000)
+
+
 def test_token_file_without_last_end(spark, tmp_path):
     (tmp_path / "a.bin").write_bytes(np.array([5, 9, 1, 2, 3], "<u2").tobytes() + b"x")
     (tmp_path / "b.bin").write_bytes(b"")
@@ -102,6 +109,18 @@ def test_archives_come_back_whole(spark):
     assert sorted(map(tuple, read_records(index).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_pages_without_an_id_are_archived(spark):
+    long = "<p>same</p>" * 20
+    pages = [(None, "http://a/", long), (None, None, "own" * 50), (4, "http://b/", long), (None, None, None)]
+    folder = fresh_folder(spark, "archive-test")
+    records = archive_records(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    write_archives(records, f"{folder}/in")
+    found = read_records(normalise_archives(spark, f"{folder}/in", f"{folder}/out")).collect()
+    assert sorted((r.payload_bytes, r.page_id or 0, r.record_type, r.refers_to) for r in found) == [
+        (0, 0, "response", None), (150, 0, "response", None), (220, 0, "revisit", 4), (220, 4, "response", None)
+    ]
+
+
 def test_archives_of_no_pages(spark):
     folder = fresh_folder(spark, "archive-test")
     write_archives(archive_records(spark.createDataFrame([], "page_id bigint, url string, html string")), f"{folder}/in")
