@@ -187,7 +187,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     """
     taken = mix_sources(docs, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
     taken = taken.withColumnRenamed("doc_id", "taken_id").filter("copies > 0")
+    row = F.struct(*[docs[name] for name in docs.columns])
     rows = docs.join(taken, docs.doc_id.eqNullSafe(taken.taken_id))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *[docs[name] for name in docs.columns]
-    )
+    return rows.select(F.explode(F.array_repeat(row, taken.copies.cast("int"))).alias("row")).select("row.*")

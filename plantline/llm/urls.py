@@ -104,6 +104,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         *columns,
         url_host(pages.url).alias("host"),
         url_path(pages.url).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"),
+        found["best"]["rule"].alias("rule"),
+        F.coalesce(found["best"]["verdict"], F.lit(otherwise)).alias("verdict"),
     )
