@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 
 from plantline import schemas as S
 from plantline.functions.frames import union_all
-from plantline.operators import audit, inventory, monitor, production, profiling, quality, recovery, star
+from plantline.operators import (
+    audit,
+    changes,
+    gold,
+    inventory,
+    monitor,
+    planning,
+    production,
+    profiling,
+    quality,
+    recovery,
+    star,
+)
 from plantline.operators.silver import RULE_SPECS
-from plantline.plans import lifecycle, stages
+from plantline.plans import change_feeds, lifecycle, stages
 from plantline.plans.model import (
     DEFAULT_INGEST_TS,
     DEFAULT_RUN_ID,
@@ -516,11 +528,99 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _after_changes(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The source tables with all changes of their feeds applied, and the feeds; suppliers have none."""
-    tables = dict(_sources(spark, folder).items())
-    changes = {name: read_source(spark, folder, f"{name}_changes") for name in tables if name != S.SUPPLIERS}
-    return tables | {n: recovery.apply_changes(tables[n], feed, n) for n, feed in changes.items()}, changes
+# Change feeds ----------------------------------------------------------------------
+FIRST_BATCH, SECOND_BATCH = "batch-0001", "batch-0002"
+
+
+def _changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_source(spark, folder, f"{name}_changes")
+
+
+def _feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The change feed of every source table that has one; suppliers have none."""
+    return {name: _changes(spark, folder, name) for name in S.SOURCE_TABLES if name != S.SUPPLIERS}
+
+
+def change_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all changes made after the extract to the stored source tables; report what each feed did."""
+    lake = _lake(spark, "change_feed_ingest")
+    return change_feeds.change_feed_ingest(lake, dict(_sources(spark, folder).items()), _feeds(spark, folder))
+
+
+def _after_changes(spark: SparkSession, folder: str, lake: Lake) -> dict[str, DataFrame]:
+    """The source tables with all changes of their feeds applied, as stored in a lake."""
+    tables, feeds = dict(_sources(spark, folder).items()), _feeds(spark, folder)
+    change_feeds.change_feed_ingest(lake, tables, feeds)
+    return tables | {name: change_feeds.read_current(lake, name) for name in feeds}
+
+
+def work_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every work order with the time span in which it was valid."""
+    return changes.work_order_history(
+        _sources(spark, folder).workorders, _changes(spark, folder, S.WORKORDERS)
+    )
+
+
+def production_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily production figures that later corrections and additions alter, before and after."""
+    sources = _sources(spark, folder)
+    return changes.production_restatement(
+        sources.workorders,
+        sources.productionruns,
+        _changes(spark, folder, S.WORKORDERS),
+        _changes(spark, folder, S.PRODUCTIONRUNS),
+    )
+
+
+def gold_production_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily production after all changes, labelled with the names that were valid on each date."""
+    sources = _sources(spark, folder)
+    current = {}
+    for name in (S.WORKORDERS, S.PRODUCTIONRUNS):
+        latest = changes.latest_changes(_changes(spark, folder, name), name)
+        current[name] = changes.replace_rows(sources.table(name), latest, name)
+    versions = [
+        gold.label_versions(sources.table(name), _changes(spark, folder, name), name) for name in (S.PLANTS, S.PRODUCTS)
+    ]
+    return gold.gold_production_as_of(FactoryModel(sources_from_frames(current)).daily_output, *versions)
+
+
+def work_order_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """The day each clean work order reached its planned quantity, and how late that was."""
+    model = _model(spark, folder)
+    return planning.work_order_completion(model.clean_workorders, model.runs_passing)
+
+
+def planned_load_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Open work orders and their planned units per plant and day."""
+    return planning.planned_load_daily(_model(spark, folder).clean_workorders)
+
+
+def stock_out_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a plant had none of a product on hand, up to the carry-forward end date."""
+    return inventory.stock_out_periods(_model(spark, folder).clean_inventory, DEFAULT_CARRY_FORWARD_END)
+
+
+def _two_batches(spark: SparkSession, folder: str, label: str) -> tuple[Lake, dict[str, dict[str, DataFrame]]]:
+    """A lake, and two ingestion batches: the extract, then the tables after their changes."""
+    lake = _lake(spark, label)
+    return lake, {FIRST_BATCH: _raw(spark, folder), SECOND_BATCH: _after_changes(spark, folder, lake)}
+
+
+def bronze_batch_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep two batches as history, then move the older one to the archive; report where each batch is."""
+    lake, batches = _two_batches(spark, folder, "bronze_batch_archive")
+    for batch_id, tables in batches.items():
+        lifecycle.bronze_history_ingest(lake, tables, batch_id, DEFAULT_INGEST_TS)
+    return lifecycle.bronze_batch_archive(lake, SECOND_BATCH)
+
+
+def column_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile two ingestion batches column by column and combine the stored profiles."""
+    lake, batches = _two_batches(spark, folder, "column_profile_history")
+    for batch_id, tables in batches.items():
+        lifecycle.record_column_profiles(lake, tables, batch_id)
+    return lifecycle.column_profile_history(lake)
 
 
 def run_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +628,7 @@ def run_trace(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "run_trace")
     refreshes = [
         (DEFAULT_RUN_ID, DEFAULT_RUN_TS, _raw(spark, folder)),
-        (SECOND_RUN_ID, CHANGES_RUN_TS, _after_changes(spark, folder)[0]),
+        (SECOND_RUN_ID, CHANGES_RUN_TS, _after_changes(spark, folder, lake)),
     ]
     for run_id, run_ts, tables in refreshes:
         stages.bronze_ingest(lake, tables, run_ts)
@@ -545,11 +645,10 @@ def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     columns, ready for reprocessing; the result lists them all.
     """
     earlier = _model(spark, folder)
-    tables, changes = _after_changes(spark, folder)
-    current = FactoryModel(sources_from_frames(tables))
     lake = _lake(spark, "quarantine_recovery")
+    current = FactoryModel(sources_from_frames(_after_changes(spark, folder, lake)))
     parts = []
-    for name, rows in recovery.recovered_rows(earlier, current, changes).items():
+    for name, rows in recovery.recovered_rows(earlier, current, _feeds(spark, folder)).items():
         stored = lake.overwrite(rows, f"recovered_{name}")
         parts.append(
             stored.select(

@@ -73,3 +73,35 @@ def inventory_daily_carry_forward(clean_inventory: DataFrame, end_date: str | da
         F.col("qty").alias("qty_on_hand"),
         (F.col("date") == F.col("_counted")).alias("counted"),
     )
+
+
+def stock_out_periods(clean_inventory: DataFrame, end_date: str | date) -> DataFrame:
+    """Unbroken series of days on which a plant had none of a product on hand.
+
+    A count of zero lasts until the next count. Counts of zero that no positive
+    count parts are one period, found by numbering them by the positive counts
+    before them; days are never spelled out. A period that reaches ``end_date``
+    is still open.
+    """
+    end = date_lit(end_date)
+    counts = daily_counts(clean_inventory).where(F.col("date") <= end)
+    by_day = Window.partitionBy("PlantID", "ProductID").orderBy("date")
+    spans = counts.select(
+        "PlantID",
+        "ProductID",
+        "date",
+        "qty",
+        F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), end).alias("until"),
+        F.count_if(F.col("qty") != 0).over(by_day).alias("refills"),
+    )
+    periods = spans.where("qty = 0").groupBy("PlantID", "ProductID", "refills").agg(
+        F.min("date").alias("first_day"), F.max("until").alias("last_day")
+    )
+    return periods.select(
+        "PlantID",
+        "ProductID",
+        "first_day",
+        "last_day",
+        (F.date_diff("last_day", "first_day") + 1).alias("days"),
+        (F.col("last_day") == end).alias("still_out"),
+    )

@@ -149,3 +149,64 @@ def late_arrival_report(tables: list[tuple[str, DataFrame, str]], days: int = 7)
             )
         )
     return union_all(parts)
+
+
+# Size parameters of the stored sketches: distinct counts within about 1%, ranks within about 0.3%.
+DISTINCT_LG_K = 14
+QUANTILE_K = 1000
+
+
+def column_sketches(name: str, df: DataFrame) -> DataFrame:
+    """Row and NULL counts of every column, with sketches of its values that can be merged later.
+
+    Distinct values are counted by a sketch of numbers; text enters by its hash,
+    since the sketch itself skips empty strings. Quantity columns (of type int)
+    also get a sketch of their distribution. One pass over the table.
+    """
+    columns = S.SOURCE_SCHEMAS[name].fields
+    numbers = {"string": F.xxhash64, "date": F.unix_date}
+    no_sketch = F.lit(None).cast("binary")
+    aggregates = [F.count(F.lit(1)).alias("row_count")]
+    for i, field in enumerate(columns):
+        value = F.col(field.name)
+        # The hash of a NULL is a number as well.
+        number = F.when(value.isNotNull(), numbers.get(field.dataType.simpleString(), lambda c: c)(value)).cast("bigint")
+        is_quantity = field.dataType.simpleString() == "int"
+        aggregates += [
+            F.count_if(value.isNull()).alias(f"nulls_{i}"),
+            F.hll_sketch_agg(number, DISTINCT_LG_K).alias(f"distinct_{i}"),
+            (F.kll_sketch_agg_bigint(number, QUANTILE_K) if is_quantity else F.max(no_sketch)).alias(f"ranks_{i}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.col("row_count"),
+            F.col(f"nulls_{i}").alias("null_count"),
+            F.col(f"distinct_{i}").alias("values"),
+            F.col(f"ranks_{i}").alias("ranks"),
+        )
+        for i, field in enumerate(columns)
+    ]
+    return df.agg(*aggregates).select(F.inline(F.array(*rows)))
+
+
+def merged_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile per table and column over any number of stored ones.
+
+    Values found in several profiles count once in ``distinct_values``. The
+    median and 90th percentile are values of the column, and NULL for columns
+    that are no quantities or hold only NULL.
+    """
+    merged = profiles.groupBy("table_name", "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_count").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct_values"),
+        F.kll_merge_agg_bigint("ranks").alias("ranks"),
+        F.count("ranks").alias("quantity"),
+    )
+    filled = (F.col("quantity") > 0) & (F.col("row_count") > F.col("null_count"))
+    quantile = lambda q: F.when(filled, F.kll_sketch_get_quantile_bigint("ranks", F.lit(q))).cast("int")
+    return merged.select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_values", quantile(0.5).alias("p50"), quantile(0.9).alias("p90")
+    )

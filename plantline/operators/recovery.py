@@ -10,21 +10,6 @@ from plantline.operators import silver
 from plantline.plans.model import FactoryModel
 
 
-def latest_changes(changes: DataFrame, source: str) -> DataFrame:
-    """The source columns of the newest change of each id; changes without an id or number count for nothing."""
-    columns = S.SOURCE_SCHEMAS[source].fieldNames()
-    known = changes.where(F.col(S.ID_COLUMN[source]).isNotNull() & F.col("ChangeID").isNotNull())
-    newest = known.groupBy(S.ID_COLUMN[source]).agg(F.max_by(F.struct(*columns), "ChangeID").alias("row"))
-    return newest.select("row.*")
-
-
-def apply_changes(table: DataFrame, changes: DataFrame, source: str) -> DataFrame:
-    """The table after a change feed: a changed id's rows give way to its newest version, other rows stay."""
-    latest = latest_changes(changes, source)
-    id_col = S.ID_COLUMN[source]
-    return table.join(latest.select(id_col), id_col, "left_anti").select(table.columns).unionByName(latest)
-
-
 def recovered_rows(earlier: FactoryModel, current: FactoryModel, changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per source table, the quarantined rows that pass now, with all source columns and their old ``dq_reason``.
 

@@ -102,7 +102,9 @@ def bronze_history_ingest(
         history = f"bronze_history_{name}"
         batch = silver.stamp_ingestion(sources[name], ingest_ts).withColumn("batch_id", F.lit(batch_id))
         lake.replace_partitions(batch, history, ["batch_id"])
-        stored = lake.read(history)
+        if batch_id in archived_batches(lake, name):
+            _place_batches(lake, name, [batch_id], "history")
+        stored = lake.read_or_empty(history, batch.schema)
         newest = stored.agg(F.max("batch_id")).first()[0]
         if newest is not None:
             literal = newest.replace("\\", "\\\\").replace("'", "\\'")
@@ -115,6 +117,77 @@ def bronze_history_ingest(
     return union_all(parts)
 
 
+# Archived batches ---------------------------------------------------------------
+BATCH_PLACES = "bronze_batch_places"
+BATCH_PLACES_SCHEMA = "table_name string, batch_id string, place string"
+
+
+def archived_batches(lake: Lake, name: str) -> set[str]:
+    """Batches of a source table that count in the archive and no longer in history."""
+    places = lake.read_or_empty(BATCH_PLACES, BATCH_PLACES_SCHEMA)
+    moved = places.where((F.col("table_name") == name) & (F.col("place") == "archive"))
+    return {r.batch_id for r in moved.select("batch_id").collect()}
+
+
+def _place_batches(lake: Lake, name: str, batches: list[str], place: str) -> None:
+    rows = lake.spark.createDataFrame([(name, batch, place) for batch in batches], BATCH_PLACES_SCHEMA)
+    lake.replace_partitions(rows, BATCH_PLACES, ["table_name", "batch_id"])
+
+
+def archive_table_batches(lake: Lake, name: str, cutoff: str) -> None:
+    """Moves one table's batches before ``cutoff`` to its archive; the newest batch stays.
+
+    A batch is copied, then recorded as archived, then taken out of history.
+    The record alone decides where a batch counts. Before it, a copy in the
+    archive is nothing yet, and a later run replaces or ignores it; after it,
+    what history still holds is ignored and taken out by the next run.
+    """
+    history = lake.read(f"bronze_history_{name}")
+    held = {r.batch_id for r in history.select("batch_id").distinct().collect()}
+    moved = archived_batches(lake, name)
+    current = sorted(held - moved)
+    old = [batch for batch in current[:-1] if batch < cutoff]
+    if old:
+        lake.replace_partitions(history.where(F.col("batch_id").isin(old)), f"bronze_archive_{name}", ["batch_id"])
+        _place_batches(lake, name, old, "archive")
+    lake.empty_partitions(f"bronze_history_{name}", history.schema, "batch_id", old + sorted(held & moved))
+
+
+def bronze_batch_archive(lake: Lake, cutoff: str) -> DataFrame:
+    """Moves every source table's batches before ``cutoff`` into archives; reports where each batch is."""
+    for name in _tables_with_history(lake):
+        archive_table_batches(lake, name, cutoff)
+    return batch_report(lake)
+
+
+def _tables_with_history(lake: Lake) -> list[str]:
+    """Source tables of which some batch had rows."""
+    return [name for name in S.SOURCE_TABLES if lake.exists(f"bronze_history_{name}")]
+
+
+def read_batches(lake: Lake, name: str) -> DataFrame:
+    """All batches of a source table, each from where it counts, with its ``place``."""
+    moved = F.col("batch_id").isin(sorted(archived_batches(lake, name)))
+    history = lake.read(f"bronze_history_{name}")
+    archive = lake.read_or_empty(f"bronze_archive_{name}", history.schema)
+    return union_all(
+        [history.where(~moved).withColumn("place", F.lit("history")), archive.where(moved).withColumn("place", F.lit("archive"))]
+    )
+
+
+def batch_report(lake: Lake) -> DataFrame:
+    """Rows per source table and batch, and the place that holds them."""
+    return union_all(
+        [
+            read_batches(lake, name)
+            .groupBy("batch_id", "place")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "batch_id", "place", "row_count")
+            for name in _tables_with_history(lake)
+        ]
+    )
+
+
 # Date-partitioned gold -------------------------------------------------------------
 GOLD_BY_DATE_SCHEMA = T.StructType(
     [
@@ -297,3 +370,18 @@ def record_table_metrics(
     rows = profiling.table_metrics([(n, sources[n]) for n in S.SOURCE_TABLES], run_id, run_ts)
     lake.replace_partitions(rows, "table_metrics", ["run_id"])
     return lake.read("table_metrics", S.TABLE_METRICS_SCHEMA).where(F.col("run_id") == run_id)
+
+
+# Column profiles ------------------------------------------------------------------------
+PROFILES = "column_profiles"
+
+
+def record_column_profiles(lake: Lake, tables: dict[str, DataFrame], batch_id: str) -> None:
+    """Stores one small mergeable profile per column of a batch; a rerun replaces the batch's profiles."""
+    rows = union_all([profiling.column_sketches(name, tables[name]) for name in S.SOURCE_TABLES])
+    lake.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), PROFILES, ["batch_id"])
+
+
+def column_profile_history(lake: Lake) -> DataFrame:
+    """Every column's profile over all recorded batches together, from the stored profiles alone."""
+    return profiling.merged_profiles(lake.read(PROFILES))

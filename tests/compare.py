@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 
@@ -13,8 +14,10 @@ from plantline.schemas import SOURCE_TABLES
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name in [*SOURCE_TABLES, *[f"{table}_changes" for table in SOURCE_TABLES]]:
+        path = Path(folder, f"{name}.parquet")
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()

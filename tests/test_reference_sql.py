@@ -18,6 +18,7 @@ STAGED = {
     "warehouse_star_build",
     "daily_refresh_run",
     "retention_archive",
+    "bronze_batch_archive",
 }
 
 
