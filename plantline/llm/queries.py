@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import bpe, exact, lines, lm, mixing, quality, simhash, urls, warc
+from plantline.llm import bpe, divergence, exact, lines, lm, mixing, packing, quality, simhash, urls, warc
 
 #: Verdict, host and path of the rules for page addresses.
 URL_RULES = [
@@ -23,10 +23,13 @@ URL_RULES = [
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The ranks of the vocabulary in byte_bpe_50k.json; both give the same ids.
+PACKING_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-def rank_data(tokenizer_dir: str | None = None) -> bytes:
-    """Content of the multilingual rank file in a folder, by default the one that TOKENIZER_DIR names."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes()
+
+def rank_data(tokenizer_dir: str | None = None, name: str = RANK_FILE) -> bytes:
+    """Content of a rank file in a folder, by default the one that TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +99,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages as read back from web archives."""
     return warc.archive_pages(pages(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(documents(spark, folder), rank_data(name=PACKING_RANK_FILE))
+    length = (F.octet_length("ids") / 4).cast("long")
+    spans = pieces.select("doc_id", "piece", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_sequences(spans)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms by which each stands out."""
+    return divergence.source_divergence(documents(spark, folder))
