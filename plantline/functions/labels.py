@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from unicodedata import category, normalize
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Warehouse label columns hold at most this many characters.
 LABEL_WIDTH = 100
@@ -29,3 +33,15 @@ def defect_class(column: Column | str) -> Column:
     column = F.col(column) if isinstance(column, str) else column
     trimmed = F.lower(F.regexp_replace(column, EDGE_SPACE, ""))
     return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(trimmed)
+
+
+def plain_spelling(text: str) -> str:
+    """A text without accents, invisible format characters, white space at its ends and differences of case."""
+    letters = [c for c in normalize("NFD", text) if category(c)[0] != "M" and category(c) != "Cf"]
+    return "".join(letters).strip().casefold()
+
+
+@F.pandas_udf(StringType())
+def plain_spellings(texts: pd.Series) -> pd.Series:
+    """``plain_spelling`` of each text. Spark has no function that takes characters apart; call it on distinct values."""
+    return texts.map(plain_spelling, na_action="ignore")

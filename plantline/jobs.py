@@ -27,7 +27,7 @@ from plantline.operators import (
     star,
 )
 from plantline.operators.silver import RULE_SPECS
-from plantline.plans import change_feeds, lifecycle, stages
+from plantline.plans import change_feeds, lifecycle, restore, stages
 from plantline.plans.model import (
     DEFAULT_INGEST_TS,
     DEFAULT_RUN_ID,
@@ -255,6 +255,11 @@ def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return quality.defect_pareto(_model(spark, folder).daily_defects)
 
 
+def defect_type_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every defect type as written and the usual spelling it stands for, so reports can count one defect as one."""
+    return quality.defect_type_spellings(_sources(spark, folder).qualityinspections)
+
+
 def inspection_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Clean inspections dated before the run they inspect."""
     model = _model(spark, folder)
@@ -531,6 +536,9 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 # Change feeds ----------------------------------------------------------------------
 FIRST_BATCH, SECOND_BATCH = "batch-0001", "batch-0002"
 
+# The runs that process the two batches.
+REFRESHES = [(DEFAULT_RUN_ID, DEFAULT_RUN_TS), (SECOND_RUN_ID, CHANGES_RUN_TS)]
+
 
 def _changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_source(spark, folder, f"{name}_changes")
@@ -623,21 +631,32 @@ def column_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.column_profile_history(lake)
 
 
-def run_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule counts beside gold row counts of two refreshes: the extract, then the tables after their changes."""
-    lake = _lake(spark, "run_trace")
-    refreshes = [
-        (DEFAULT_RUN_ID, DEFAULT_RUN_TS, _raw(spark, folder)),
-        (SECOND_RUN_ID, CHANGES_RUN_TS, _after_changes(spark, folder, lake)),
-    ]
-    for run_id, run_ts, tables in refreshes:
+def _two_refreshes(spark: SparkSession, folder: str, label: str) -> tuple[Lake, dict[str, dict[str, DataFrame]]]:
+    """Two batches as in ``_two_batches``, each taken through bronze, silver and gold by a run of its own."""
+    lake, batches = _two_batches(spark, folder, label)
+    for (run_id, run_ts), tables in zip(REFRESHES, batches.values()):
         stages.bronze_ingest(lake, tables, run_ts)
         stages.silver_validation_run(lake, run_id, run_ts)
         stages.gold_curation_run(lake, run_id, run_ts)
+    return lake, batches
+
+
+def run_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts beside gold row counts of two refreshes: the extract, then the tables after their changes."""
+    lake, _ = _two_refreshes(spark, folder, "run_trace")
     rule_names = [name for table in S.OPERATIONAL_TABLES for name, _, _ in RULE_SPECS[table]]
     return audit.run_trace(stages.read_dq_log(lake), stages.read_run_summary(lake), rule_names)
 
 
+def gold_history_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the gold tables of both batches after the first was archived; check them against the run log."""
+    lake, batches = _two_refreshes(spark, folder, "gold_history_restore")
+    for batch_id, tables in batches.items():
+        lifecycle.bronze_history_ingest(lake, tables, batch_id, DEFAULT_INGEST_TS)
+    lifecycle.bronze_batch_archive(lake, SECOND_BATCH)
+    return restore.gold_history_restore(lake, {batch: run_id for batch, (run_id, _) in zip(batches, REFRESHES)})
+
+
 def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows that pass now that their parents were repaired by the change feeds.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.functions.labels import defect_class
+from plantline.functions.labels import defect_class, plain_spellings
 from plantline.functions.measures import ratio_or_null
 from plantline.operators.ranking import rank_with_running_total
 
@@ -61,6 +61,25 @@ def defect_pareto(daily_defects: DataFrame) -> DataFrame:
     )
 
 
+def defect_type_spellings(inspections: DataFrame) -> DataFrame:
+    """Every defect type as written, its number of inspections, and the usual spelling it stands for.
+
+    Spellings belong together if they differ only in accents, invisible
+    characters, case and white space at their ends. The one with most
+    inspections is the usual one, the first in byte order among equals.
+    Inspections are counted before anything else, so a common type is one row.
+    """
+    written = (
+        inspections.where(F.col("DefectType").isNotNull())
+        .groupBy(F.col("DefectType").alias("defect_type"))
+        .agg(F.count("*").alias("inspections"))
+        .withColumn("plain", plain_spellings("defect_type"))
+    )
+    first = F.min(F.struct(-F.col("inspections"), "defect_type"))
+    usual = written.groupBy("plain").agg(first["defect_type"].alias("usual_spelling"))
+    return written.join(usual, "plain").select("defect_type", "inspections", "usual_spelling")
+
+
 def inspection_date_anomalies(clean_inspections: DataFrame, clean_runs: DataFrame) -> DataFrame:
     """Clean inspections dated before the run they inspect."""
     insp = clean_inspections.where(F.col("InspectionDate").isNotNull()).select(

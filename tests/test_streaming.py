@@ -10,6 +10,7 @@ from plantline.plans.model import DEFAULT_RUN_TS, FactoryModel
 from plantline.session import fresh_workspace
 from plantline.sources.lake import Lake
 from plantline.sources.tables import read_source
+from plantline.streaming import inspections as matching
 from plantline.streaming import inventory as inv_stream
 from plantline.streaming import production as prod_stream
 from plantline.streaming import quality as quality_stream
@@ -83,3 +84,39 @@ def test_inventory_stream_routes_every_row_once(spark, sf001):
     expected = model.inventory.routed().select(*inv_stream.OUTPUT)
     assert rows(got) == rows(expected)
     assert got.where(F.col("status") == "undecided").count() == model.inventory.undecided().count()
+
+
+
+
+def arrive(spark, inbox, table, lines):
+    schema = S.SOURCE_SCHEMAS[table]
+    rows = spark.createDataFrame([tuple(line) for line in lines], ", ".join(f"{f.name} string" for f in schema))
+    rows.select([F.col(f.name).cast(f.dataType) for f in schema]).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_inspections_wait_for_their_runs_over_a_restart(spark):
+    ws = fresh_workspace(spark, "stream-matching-test")
+    lake = Lake(spark, f"{ws}/lake")
+    orders = spark.createDataFrame([(1,)], "WorkOrderID bigint")
+    inboxes = {S.QUALITYINSPECTIONS: f"{ws}/inspections", S.PRODUCTIONRUNS: f"{ws}/runs"}
+
+    def go_on():
+        streams = [stream(spark, table, inbox) for table, inbox in inboxes.items()]
+        matching.start_matching(lake, *streams, orders, f"{ws}/ckpt").awaitTermination()
+        return {(r.InspectionID, r.status, r.WorkOrderID, str(r.RunDate)): r.n for r in
+                matching.end_matching(lake).groupBy("InspectionID", "status", "WorkOrderID", "RunDate").agg(F.count("*").alias("n")).collect()}
+
+    arrive(spark, inboxes[S.PRODUCTIONRUNS], S.PRODUCTIONRUNS, [(10, 1, 5, 0, "2026-01-01")])
+    early = [(2, 20, "x", 1, "2026-01-01")] * 2 + [(3, 30, "x", 1, "2026-01-01"), (4, 40, "x", 0, "2026-01-01")]
+    arrive(spark, inboxes[S.QUALITYINSPECTIONS], S.QUALITYINSPECTIONS,
+           [(1, 10, "x", 1, "2026-01-05"), *early, (5, None, "x", 1, "2026-01-01"), (6, 20, "x", 1, None), (7, 10, "x", -1, "2026-01-05")])
+    alone = {(5, "unmatched", None, "None"): 1, (6, "unmatched", None, "None"): 1, (1, "matched", 1, "2026-01-01"): 1}
+    assert go_on() == alone | {(2, "unmatched", None, "None"): 2, (3, "unmatched", None, "None"): 1, (4, "unmatched", None, "None"): 1}
+
+    # Run 20 comes on the last day allowed, 30 a day too late, and 40 has no clean work order.
+    late = [(20, 1, 5, 0, "2026-01-08"), (30, 1, 5, 0, "2026-01-09"), (40, 9, 5, 0, "2026-01-02")]
+    arrive(spark, inboxes[S.PRODUCTIONRUNS], S.PRODUCTIONRUNS, late)
+    arrive(spark, inboxes[S.PRODUCTIONRUNS], S.PRODUCTIONRUNS, late)
+    settled = alone | {(2, "matched", 1, "2026-01-08"): 2, (3, "unmatched", None, "None"): 1, (4, "unmatched", None, "None"): 1}
+    assert go_on() == settled
+    assert go_on() == settled
