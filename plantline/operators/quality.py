@@ -47,17 +47,16 @@ def defect_pareto(daily_defects: DataFrame) -> DataFrame:
         .groupBy("PlantID", defect_class("DefectType").alias("defect_type"))
         .agg(F.sum("defects").alias("total_defects"))
     )
-    plant_totals = per_type.groupBy("PlantID").agg(F.sum("total_defects").alias("_plant_total"))
     ranked = rank_with_running_total(
         per_type, "PlantID", [F.col("total_defects").desc(), F.col("defect_type").asc()], "total_defects"
     )
-    return ranked.join(plant_totals, "PlantID").select(
+    return ranked.select(
         "PlantID",
         "defect_type",
         "total_defects",
         "rank",
-        ratio_or_null(F.col("total_defects"), F.col("_plant_total")).alias("share"),
-        ratio_or_null(F.col("running_total"), F.col("_plant_total")).alias("cum_share"),
+        ratio_or_null(F.col("total_defects"), F.col("group_total")).alias("share"),
+        ratio_or_null(F.col("running_total"), F.col("group_total")).alias("cum_share"),
     )
 
 

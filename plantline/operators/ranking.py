@@ -18,8 +18,8 @@ from plantline.session import ensure_checkpoint_dir
 def rank_with_running_total(
     df: DataFrame, group: str, order: list[Column], value: str, partitions: int | None = None
 ) -> DataFrame:
-    """Add ``rank`` (1, 2, ... within ``group`` by ``order``) and ``running_total``
-    (sum of ``value`` over ranks up to this one).
+    """Add ``rank`` (1, 2, ... within ``group`` by ``order``), ``running_total``
+    (sum of ``value`` over ranks up to this one) and ``group_total`` (over all).
 
     ``order`` must make rows unique within a group. A piece is the rows of one
     group inside one range partition, so no window sees more than one
@@ -46,10 +46,12 @@ def rank_with_running_total(
         group,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank_off"),
         F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_sum_off"),
+        F.sum("_s").over(Window.partitionBy(group)).alias("group_total"),
     )
     out = numbered.join(offsets, ["_pid", group])
     return out.select(
         *df.columns,
         (F.col("_local_rank") + F.col("_rank_off")).cast("int").alias("rank"),
         (F.col("_local_sum") + F.col("_sum_off")).alias("running_total"),
+        "group_total",
     )

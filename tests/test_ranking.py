@@ -23,6 +23,7 @@ def test_matches_a_window_over_whole_groups(spark):
         "g", "v", "t",
         F.row_number().over(w).alias("rank"),
         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_total"),
+        F.sum("v").over(Window.partitionBy("g")).alias("group_total"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     # The large group really was split over several partitions.
@@ -45,4 +46,4 @@ def test_ranks_do_not_depend_on_reused_exchanges(spark):
 def test_empty_input(spark):
     rows = spark.createDataFrame([], "g bigint, v bigint, t string")
     out = rank_with_running_total(rows, "g", [F.col("v").desc(), F.col("t")], "v", partitions=3)
-    assert out.count() == 0 and out.columns == ["g", "v", "t", "rank", "running_total"]
+    assert out.count() == 0 and out.columns == ["g", "v", "t", "rank", "running_total", "group_total"]
