@@ -68,6 +68,9 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     ball around its own; what is found is compared over all 64 bits. Of two
     segments that differ, the values are reached from the fingerprint whose
     lowest differing bit is 0, so a ball only needs half of its values.
+
+    Both sides are shuffled: Spark takes the looked-up values for as small as the
+    fingerprints they come from, and would gather them in its driver to broadcast them.
     """
     radius = max_bits // 2
     halves = [F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))]
@@ -82,7 +85,7 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("found")))
     return (
-        wanted.join(table, ["segment", "value"])
+        wanted.join(table.hint("merge"), ["segment", "value"])
         .filter((F.col("fingerprint") != F.col("found")) & (distance <= max_bits))
         .select(F.least("fingerprint", "found").alias("a"), F.greatest("fingerprint", "found").alias("b"))
         .distinct()

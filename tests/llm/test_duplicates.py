@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from plantline.llm.components import connected_components
 from plantline.llm.exact import exact_duplicates
@@ -61,6 +62,13 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in rows} == expected
 
 
+def test_looked_up_fingerprints_are_never_broadcast(spark, tmp_path):
+    spark.range(100).select(F.col("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    pairs = near_pairs(spark.read.parquet(f"{tmp_path}/prints"), 2)
+    pairs.write.format("noop").mode("overwrite").save()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_near_pairs_find_every_pair(spark, max_bits):
     rng = random.Random(max_bits)
