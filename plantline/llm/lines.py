@@ -310,11 +310,10 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
 def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of lines that a chain of similar lines joins.
 
-    Lines that share a block are put in order of length, and each is compared
-    with the two before it. That joins very large groups of near lines with few
-    comparisons a line, and costs no more where thousands of otherwise different
-    lines share a passage. Near lines have most of their blocks in common, so
-    those that others part in one block are neighbours in another.
+    Lines that share a block are put in order of length, and each is first
+    compared with the two before it. That joins very large groups of near lines
+    with few comparisons. Where more than three lines share a block, those that
+    are not in one group by then are compared as well, however far apart they stand.
     """
     own = ["line", "length", "fingerprint"]
     shared = lines.select(F.explode("blocks").alias("block"), *own)
@@ -323,10 +322,21 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> Dat
     before = [F.lag(name, n).over(ordered).alias(f"{name}_{n}") for n in (1, 2) for name in own]
     line = lambda *names: F.struct(*[F.col(name).alias(field) for name, field in zip(names, own)])
     others = F.array(*[line(*[f"{name}_{n}" for name in own]) for n in (1, 2)])
-    near = F.filter(others, lambda other: _alike(line(*own), other, similarity))
-    pairs = shared.select(*own, *before).select("line", near.alias("near")).select("line", F.explode("near.line").alias("before"))
-    ends = [end("line", "before").alias(name) for end, name in ((F.least, "a"), (F.greatest, "b"))]
-    return connected_components(_similar(docs, lines, pairs.select(*ends), similarity))
+    near = F.filter(others, lambda other: _alike(line(*own), other, similarity))["line"]
+    crowded = F.count("*").over(ordered.rowsBetween(-3, 3)) > 3
+    placed = shared.select("block", *own, F.row_number().over(ordered).alias("place"), crowded.alias("crowded"), *before)
+    placed = stored(placed.select("block", *own, "place", "crowded", near.alias("near")).filter("crowded or size(near) > 0"), "shared-blocks")
+    ends = lambda a, b: [end(a, b).alias(name) for end, name in ((F.least, "a"), (F.greatest, "b"))]
+    neighbours = placed.select("line", F.explode("near").alias("before")).select(*ends("line", "before"))
+    links = stored(_similar(docs, lines, neighbours, similarity), "near-neighbours")
+    groups = connected_components(links)
+    grouped = placed.filter("crowded").join(groups, F.col("line") == F.col("node"), "left")
+    grouped = stored(grouped.select("block", *own, "place", F.coalesce("component", "line").alias("group")), "crowded-blocks")
+    a, b = grouped.alias("a"), grouped.alias("b")
+    apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.place") + 2 < F.col("b.place")) & (F.col("a.group") != F.col("b.group"))
+    alike = _alike(*[line(*[f"{side}.{name}" for name in own]) for side in "ab"], similarity)
+    rest = a.join(b, apart & alike).select(*ends("a.line", "b.line"))
+    return connected_components(links.unionAll(_similar(docs, lines, rest, similarity)))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -183,6 +183,23 @@ def test_groups_of_near_lines_equal_brute_force(table):
     assert {r.doc_id for r in rows if r.text} == expected and 3 <= len(expected) < len(set(lines))
 
 
+def test_near_lines_meet_though_others_stand_between_them(table):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    line = [letters(6) for _ in range(20)]
+    lines = [line, [letters(10), *line[1:]]]
+    for n_blocks in (3, 4, 6):
+        block = lambda word: (xxhash.xxh64_intdigest(word) >> 40) % n_blocks
+        for kept in range(n_blocks):
+            for longer in (1, 1, 2, 2, 3, 3):
+                # Other lines with one block in common, of lengths between those of the two near lines.
+                sizes = iter([6 + longer] + [6] * 20)
+                other = lambda size: next(word for word in iter(lambda: letters(size), None) if block(word) != kept)
+                lines.append([word if block(word) == kept else other(next(sizes)) for word in line])
+    rows = drop_repeated_lines(table([(i, " ".join(words), None) for i, words in enumerate(lines)])).collect()
+    assert [r.doc_id for r in rows if r.lines_removed] == [1]
+
+
 def test_near_lines_share_blocks():
     rng = np.random.default_rng(4)
     word = lambda: int(rng.integers(0, 1 << 64, dtype=np.uint64))
