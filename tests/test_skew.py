@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantline.operators.lineage import daily_work_order_output, run_work_order_lineage
 from plantline.operators.validate import flag_missing_key
+from plantline.session import apply_job_conf
 
 RUNS = 300_000
 ORDERS = 20_000
@@ -70,3 +71,15 @@ def test_daily_output_meets_orders_as_one_row_per_day(spark):
     hot = daily.where(F.col("WorkOrderID") == HOT)
     assert hot.count() == 10
     assert hot.agg(F.sum("runs")).first()[0] == RUNS // 3
+
+
+def test_tasks_read_little_however_large_a_table_is(spark):
+    apply_job_conf(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(6_000_000).select(F.xxhash64("id").alias("key"), F.xxhash64("id", F.lit(1)).alias("value"))
+        # 96 MB that don't compress.
+        assert rows.repartition("key").rdd.getNumPartitions() >= 6
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
