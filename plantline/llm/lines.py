@@ -83,6 +83,13 @@ def _majority(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.packbits(counts > (words // 2)[..., None], axis=-1).view(">u8")[..., 0].astype(np.int64)
 
 
+def _word_bits(lines: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all lines, their bits, where each line starts, and how many words it has."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    words = np.fromiter(chain.from_iterable(lines), np.uint64, sizes.sum())
+    return words, _bits(words), np.append(0, np.cumsum(sizes)), sizes
+
+
 def _layouts(most_words: int) -> Iterator[tuple[int, float, float]]:
     """Numbers of blocks that lines' words are dealt to, each with the fewest and most words of its lines.
 
@@ -101,17 +108,18 @@ def line_fingerprints(lines: Sequence[list[int]]) -> tuple[np.ndarray, list[list
     """The 64-bit SimHash of each line, and the blocks by which near lines find each other.
 
     Lines are given as the hashes of their words. Words are dealt to a number of
-    blocks by hash, and each block with enough words is a SimHash of its own.
+    blocks by hash, and each block with enough words is a SimHash of its own. A
+    block counts a repeated word once: else a word like "the" would outvote the
+    others, and most long lines would share a block.
     """
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    words = np.fromiter(chain.from_iterable(lines), np.uint64, sizes.sum())
-    line, bits = np.repeat(np.arange(len(lines)), sizes), _bits(words)
-    edges = np.append(0, np.cumsum(sizes))
-    if not len(words):
-        return np.zeros(len(lines), np.int64), [[] for _ in lines]
     prints = np.zeros(len(lines), np.int64)
+    if not any(lines):
+        return prints, [[] for _ in lines]
+    _, bits, edges, sizes = _word_bits(lines)
     filled = np.flatnonzero(sizes)
     prints[filled] = _majority(_bit_counts(bits, edges[filled], sizes[filled]), sizes[filled])
+    words, bits, edges, sizes = _word_bits([list(set(own)) for own in lines])
+    line = np.repeat(np.arange(len(lines)), sizes)
     found, owners = [], []
     for n_blocks, fewest, most in _layouts(sizes.max()):
         fits = (sizes >= max(fewest, SHORT_WORDS)) & (sizes <= most)

@@ -217,5 +217,13 @@ def test_near_lines_share_blocks():
     assert line_fingerprints([])[1] == [] and line_fingerprints([[1], [1, 2]])[1][0] != []
 
 
+def test_a_frequent_word_gives_lines_no_block_in_common():
+    rng = np.random.default_rng(6)
+    word = lambda: int(rng.integers(0, 1 << 64, dtype=np.uint64))
+    frequent = word()
+    blocks = line_fingerprints([[own for _ in range(40) for own in (frequent, word())] for _ in range(100)])[1]
+    assert all(blocks) and len(set().union(*blocks)) == sum(map(len, blocks))
+
+
 def as_signed(value):
     return value - (1 << 64) * (value >> 63)
