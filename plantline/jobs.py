@@ -36,9 +36,9 @@ from plantline.plans.model import (
     SECOND_RUN_TS,
     FactoryModel,
 )
-from plantline.session import LAKE_CONF, apply_job_conf, fresh_workspace
+from plantline.session import LAKE_CONF, apply_job_conf, fresh_workspace, size_shuffles
 from plantline.sources.lake import Lake
-from plantline.sources.tables import load_sources, read_source, sources_from_frames
+from plantline.sources.tables import load_sources, read_source, sources_from_frames, stored_bytes
 
 # Day up to which the carried-forward inventory series runs when none is given.
 DEFAULT_CARRY_FORWARD_END = "2026-11-29"
@@ -50,13 +50,19 @@ CHANGES_RUN_TS = "2026-12-07 00:00:00"
 LOG_RUNS = [(DEFAULT_RUN_ID, DEFAULT_RUN_TS), (SECOND_RUN_ID, SECOND_RUN_TS)]
 
 
-def _model(spark: SparkSession, folder: str) -> FactoryModel:
+def prepare(spark: SparkSession, folder: str) -> None:
+    """Set the session up for jobs over the source tables of a folder."""
     apply_job_conf(spark)
+    size_shuffles(spark, stored_bytes(spark, folder, S.SOURCE_TABLES))
+
+
+def _model(spark: SparkSession, folder: str) -> FactoryModel:
+    prepare(spark, folder)
     return FactoryModel.from_folder(spark, folder)
 
 
 def _sources(spark: SparkSession, folder: str):
-    apply_job_conf(spark)
+    prepare(spark, folder)
     return load_sources(spark, folder)
 
 
@@ -353,7 +359,7 @@ def _lake(spark: SparkSession, label: str) -> Lake:
 
 def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The source tables exactly as extracted, with their own schemas."""
-    apply_job_conf(spark)
+    prepare(spark, folder)
     return {name: read_source(spark, folder, name) for name in S.SOURCE_TABLES}
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,13 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
+def stored_bytes(spark: SparkSession, folder: str, names: Iterable[str], fmt: str = "parquet") -> int:
+    """Size of some source tables' files, from the file listing alone."""
+    paths = f"{folder.rstrip('/')}/{{{','.join(names)}}}.{fmt}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 class Sources:
     """The seven source tables, each read and conformed on first use.
 
