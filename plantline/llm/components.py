@@ -39,11 +39,14 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def _larger_neighbours(edges: DataFrame) -> DataFrame:
-    """Links each node's larger neighbours to its smallest neighbour or itself."""
+    """Links each node's larger neighbours to its smallest neighbour or itself.
+
+    Each link gives one link, so repeats can wait until the smaller neighbours are done.
+    """
     both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
     up = edges.select(F.col("b").alias("a"), F.col("a").alias("larger"))
-    return up.join(lowest, "a").select(F.col("larger").alias("a"), F.col("low").alias("b")).distinct()
+    return up.join(lowest, "a").select(F.col("larger").alias("a"), F.col("low").alias("b"))
 
 
 def _smaller_neighbours(edges: DataFrame) -> DataFrame:

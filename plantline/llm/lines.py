@@ -344,7 +344,8 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> Dat
     apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.place") + 2 < F.col("b.place")) & (F.col("a.group") != F.col("b.group"))
     alike = _alike(*[line(*[f"{side}.{name}" for name in own]) for side in "ab"], similarity)
     rest = a.join(b, apart & alike).select(*ends("a.line", "b.line"))
-    return connected_components(links.unionAll(_similar(docs, lines, rest, similarity)))
+    # The groups found so far need no further rounds; only what joins them does.
+    return connected_components(groups.toDF("a", "b").unionAll(_similar(docs, lines, rest, similarity)))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
